@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.columns import closed_range, display_text, utc_month
 from tierlake.operators.trend import append_linear_trend, trend_coefficients
-from tierlake.plans.bronze import Layers
+from tierlake.plans.bronze import BRONZE_SQL, Layers
 
 PATRON = "patreon_status_is_patron"
 
@@ -156,3 +156,100 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.least("_c_first", "_v_first").alias("first_activity"),
         F.greatest("_c_last", "_v_last").alias("last_activity"),
     )
+
+
+# --- Reference SQL (DuckDB), over the bronze WITH clause --------------------------
+
+MONTHLY_POSTS_BY_TYPE_SQL = BRONZE_SQL + """
+SELECT date_trunc('month', created_at_date)::DATE AS date, type, count(*) AS n_posts
+FROM posts_bronze GROUP BY 1, 2
+"""
+
+MONTHLY_COMMENTS_BY_PATRON_SQL = BRONZE_SQL + """
+SELECT date_trunc('month', created_at_date)::DATE AS date,
+       CASE WHEN coalesce(patreon_status_is_patron, false) THEN 'true' ELSE 'false' END AS is_patron,
+       count(*) AS n_comments
+FROM comments_enriched GROUP BY 1, 2
+"""
+
+COMMENTS_BY_COUNTRY_PATRON_SQL = BRONZE_SQL + """
+SELECT coalesce(country, 'None') AS country,
+       CASE WHEN coalesce(patreon_status_is_patron, false) THEN 'true' ELSE 'false' END AS is_patron,
+       count(*) AS n_comments
+FROM comments_enriched WHERE created_at_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY n_comments DESC, country, is_patron
+"""
+
+COMMENTS_SHARE_BY_COUNTRY_PATRON_SQL = BRONZE_SQL + """
+SELECT country, is_patron, n_comments,
+       n_comments / sum(n_comments) OVER (PARTITION BY country) AS share_in_country,
+       n_comments / sum(n_comments) OVER () AS share_of_total
+FROM (SELECT coalesce(country, 'None') AS country,
+             CASE WHEN coalesce(patreon_status_is_patron, false) THEN 'true' ELSE 'false' END AS is_patron,
+             count(*) AS n_comments
+      FROM comments_enriched WHERE created_at_date IS NOT NULL GROUP BY 1, 2)
+"""
+
+MONTHLY_ACTIVITY_SQL = BRONZE_SQL + """
+SELECT date_trunc('month', created_at_date)::DATE AS date, type, count(*) AS n_posts
+FROM posts_bronze GROUP BY 1, 2
+UNION ALL
+SELECT date_trunc('month', created_at_date)::DATE, 'comments', count(*)
+FROM comments_bronze GROUP BY 1
+"""
+
+TREND_COEFFICIENTS_SQL = BRONZE_SQL + """
+, a AS (
+  SELECT date_trunc('month', created_at_date)::DATE AS date, type, count(*) AS n_posts
+  FROM posts_bronze GROUP BY 1, 2
+  UNION ALL
+  SELECT date_trunc('month', created_at_date)::DATE, 'comments', count(*)
+  FROM comments_bronze GROUP BY 1),
+p AS (SELECT *, (row_number() OVER (PARTITION BY type ORDER BY date) - 1)::DOUBLE AS x FROM a)
+SELECT type, count(*) AS n_points,
+       CASE WHEN count(*) = 1 THEN 0.0 ELSE regr_slope(n_posts, x) END AS slope,
+       CASE WHEN count(*) = 1 THEN min(n_posts)::DOUBLE ELSE regr_intercept(n_posts, x) END AS intercept,
+       min(date) AS first_date, max(date) AS last_date
+FROM p GROUP BY type
+"""
+
+MONTHLY_ACTIVITY_TREND_SQL = BRONZE_SQL + """
+, a AS (
+  SELECT date_trunc('month', created_at_date)::DATE AS date, type, count(*) AS n_posts
+  FROM posts_bronze GROUP BY 1, 2
+  UNION ALL
+  SELECT date_trunc('month', created_at_date)::DATE, 'comments', count(*)
+  FROM comments_bronze GROUP BY 1),
+p AS (SELECT *, (row_number() OVER (PARTITION BY type ORDER BY date) - 1)::DOUBLE AS x FROM a),
+c AS (SELECT type,
+             CASE WHEN count(*) = 1 THEN 0.0 ELSE regr_slope(n_posts, x) END AS slope,
+             CASE WHEN count(*) = 1 THEN min(n_posts)::DOUBLE ELSE regr_intercept(n_posts, x) END AS icept
+      FROM p GROUP BY type)
+SELECT date, type, n_posts::DOUBLE AS n_posts FROM a
+UNION ALL
+SELECT p.date, 'linear ' || coalesce(p.type, 'null'), c.slope * p.x + c.icept
+FROM p JOIN c ON c.type IS NOT DISTINCT FROM p.type
+"""
+
+POST_CATALOG_SQL = BRONZE_SQL + """
+SELECT DISTINCT id_oid, created_at_date,
+       CASE WHEN translations_description IS NULL OR translations_description = ''
+            THEN translations_title ELSE translations_description END AS translation_en
+FROM localized_posts WHERE created_at_date >= TIMESTAMP '2020-01-01'
+ORDER BY created_at_date DESC, id_oid
+"""
+
+LATEST_POST_SQL = POST_CATALOG_SQL + " LIMIT 1"
+
+USER_ACTIVITY_SUMMARY_SQL = BRONZE_SQL + """
+, c AS (SELECT user_id_oid AS id_oid, count(*) AS n, min(created_at_date) AS f, max(created_at_date) AS l
+        FROM comments_bronze GROUP BY 1),
+v AS (SELECT user_id_oid AS id_oid, count(DISTINCT id_oid) AS nb, count(*) AS nc,
+             sum(vote_weight) AS w, min(created_at_date) AS f, max(created_at_date) AS l
+      FROM choices_bronze GROUP BY 1)
+SELECT u.id_oid, coalesce(c.n, 0) AS n_comments, coalesce(v.nb, 0) AS n_ballots,
+       coalesce(v.nc, 0) AS n_choices, coalesce(v.w, 0)::BIGINT AS vote_weight,
+       least(c.f, v.f) AS first_activity, greatest(c.l, v.l) AS last_activity
+FROM (SELECT DISTINCT id_oid FROM users_bronze) u
+LEFT JOIN c ON c.id_oid = u.id_oid LEFT JOIN v ON v.id_oid = u.id_oid
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.columns import closed_range
 from tierlake.operators.ranking import check_column, rank_with_others
-from tierlake.plans.bronze import Layers
+from tierlake.plans.bronze import BRONZE_SQL, Layers
 
 CAMPAIGN = "patreon_status_campaign_lifetime_support_cents"
 PATRON = "patreon_status_is_patron"
@@ -77,3 +77,39 @@ def top_countries(spark: SparkSession, data_dir: str, start=None, end=None,
                   n_countries: int = 10, sort: str = "lifetime_support") -> DataFrame:
     """Top countries by a metric plus an 'others' row; totals equal country_metrics."""
     return top_countries_of(country_metrics(spark, data_dir, start, end), n_countries, sort)
+
+
+# --- Reference SQL (DuckDB), over the bronze WITH clause --------------------------
+
+COUNTRY_METRICS_SQL = BRONZE_SQL + """
+, u AS (SELECT coalesce(country, 'None') AS country,
+               sum(patreon_status_is_patron::BIGINT)::BIGINT AS is_patron,
+               round(sum(patreon_status_campaign_lifetime_support_cents) / 100.0, 0) AS lifetime_support,
+               count(*) AS n_users
+        FROM users_bronze GROUP BY 1),
+c AS (SELECT coalesce(country, 'None') AS country, count(*) AS n_comments
+      FROM comments_enriched WHERE created_at_date IS NOT NULL GROUP BY 1),
+v AS (SELECT coalesce(country, 'None') AS country, count(*) AS n_votes,
+             sum(vote_weight)::BIGINT AS w_votes
+      FROM votes_enriched WHERE created_at_date IS NOT NULL GROUP BY 1),
+country_metrics AS (
+  SELECT u.country, is_patron, lifetime_support, n_users,
+         lifetime_support / nullif(is_patron, 0) AS lifetime_support_per_patron,
+         n_comments, n_votes, w_votes
+  FROM u JOIN c USING (country) JOIN v USING (country))
+SELECT * FROM country_metrics
+"""
+
+TOP_COUNTRIES_SQL = COUNTRY_METRICS_SQL.replace(
+    "\nSELECT * FROM country_metrics\n", """
+, ranked AS (
+  SELECT *, row_number() OVER (ORDER BY lifetime_support DESC NULLS LAST, country) AS rk
+  FROM country_metrics)
+SELECT CASE WHEN rk <= 10 THEN country ELSE 'others' END AS country,
+       sum(is_patron)::BIGINT AS is_patron, round(sum(lifetime_support), 0) AS lifetime_support,
+       sum(n_users)::BIGINT AS n_users,
+       round(sum(lifetime_support), 0) / nullif(sum(n_users), 0) AS lifetime_support_per_user,
+       sum(n_comments)::BIGINT AS n_comments, sum(n_votes)::BIGINT AS n_votes,
+       sum(w_votes)::BIGINT AS w_votes
+FROM ranked GROUP BY 1 ORDER BY min(rk)
+""")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.columns import dollars
 from tierlake.operators.ranking import check_column, share_of_total
 from tierlake.operators.sketches import approx_distinct_by
-from tierlake.plans.bronze import Layers
+from tierlake.plans.bronze import BRONZE_SQL, Layers
 
 CAMPAIGN = "patreon_status_campaign_lifetime_support_cents"
 LIFETIME = "patreon_status_lifetime_support_cents"
@@ -227,3 +227,98 @@ def approx_users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("country"), F.lit("null")).alias("country"),
         F.col("_id").getField("$oid").alias("id_oid"))
     return approx_distinct_by(docs, "country", "id_oid", "n_users_approx")
+
+
+# --- Reference SQL (DuckDB), over the bronze WITH clause --------------------------
+
+USER_SUPPORT_SQL = BRONZE_SQL + """
+SELECT id_oid,
+       coalesce(patreon_status_campaign_lifetime_support_cents, 0) / 100.0 AS campaign_support,
+       coalesce(patreon_status_lifetime_support_cents, 0) / 100.0 AS lifetime_support,
+       coalesce(patreon_status_is_patron, false) AS is_patron
+FROM users_bronze
+"""
+
+USER_TOTALS_SQL = BRONZE_SQL + """
+SELECT total_users, is_patron,
+       100 * round(is_patron / nullif(total_users, 0)::DOUBLE, 3) AS is_patron_percent,
+       campaign / 100.0 AS campaign_support, lifetime / 100.0 AS lifetime_support,
+       is_follower, is_free_trial
+FROM (SELECT count(DISTINCT id_oid) AS total_users,
+             count(*) FILTER (WHERE patreon_status_is_patron) AS is_patron,
+             sum(patreon_status_campaign_lifetime_support_cents) AS campaign,
+             sum(patreon_status_lifetime_support_cents) AS lifetime,
+             count(*) FILTER (WHERE patreon_status_is_follower) AS is_follower,
+             count(*) FILTER (WHERE patreon_status_is_free_trial) AS is_free_trial
+      FROM users_bronze)
+"""
+
+SUPPORTER_SHARE_SQL = BRONZE_SQL + """
+SELECT supporter, n_users, n_users / sum(n_users) OVER () AS share
+FROM (SELECT coalesce(patreon_status_campaign_lifetime_support_cents, 0) > 0 AS supporter,
+             count(*) AS n_users
+      FROM users_bronze GROUP BY 1)
+"""
+
+SUPPORT_SHARE_BY_PATRON_SQL = BRONZE_SQL + """
+SELECT is_patron, c / 100.0 AS campaign_support, l / 100.0 AS lifetime_support,
+       (c / 100.0) / nullif(sum(c / 100.0) OVER (), 0) AS share
+FROM (SELECT coalesce(patreon_status_is_patron, false) AS is_patron,
+             sum(coalesce(patreon_status_campaign_lifetime_support_cents, 0)) AS c,
+             sum(coalesce(patreon_status_lifetime_support_cents, 0)) AS l
+      FROM users_bronze GROUP BY 1)
+"""
+
+USERS_BY_COUNTRY_SQL = BRONZE_SQL + """
+SELECT coalesce(country, 'null') AS country,
+       count(*) FILTER (WHERE coalesce(patreon_status_is_patron, false)) AS is_patron,
+       count(DISTINCT id_oid) AS n_users,
+       sum(patreon_status_campaign_lifetime_support_cents) / 100.0 AS lifetime_support,
+       count(*) FILTER (WHERE patreon_status_is_follower) AS is_follower,
+       count(*) FILTER (WHERE patreon_status_is_free_trial) AS is_free_trial
+FROM users_bronze GROUP BY 1 ORDER BY n_users DESC, country
+"""
+
+SUPPORT_BY_COUNTRY_PATRON_SQL = BRONZE_SQL + """
+SELECT coalesce(country, 'None') AS country, coalesce(patreon_status_is_patron, false) AS is_patron,
+       sum(patreon_status_campaign_lifetime_support_cents) / 100.0 AS campaign_support
+FROM users_bronze GROUP BY 1, 2 ORDER BY campaign_support DESC NULLS LAST, country, is_patron
+"""
+
+TOP_SUPPORTERS_SQL = BRONZE_SQL + """
+SELECT id_oid, country, language,
+       coalesce(patreon_status_campaign_lifetime_support_cents, 0) / 100.0 AS campaign_support,
+       coalesce(patreon_status_lifetime_support_cents, 0) / 100.0 AS lifetime_support
+FROM users_bronze
+ORDER BY patreon_status_campaign_lifetime_support_cents DESC NULLS LAST, id_oid ASC NULLS LAST,
+         patreon_status_lifetime_support_cents DESC NULLS LAST
+LIMIT 10
+"""
+
+USERS_SHARE_BY_COUNTRY_SQL = BRONZE_SQL + """
+SELECT country, n_users, n_users / sum(n_users) OVER () AS user_share,
+       support, support / nullif(sum(support) OVER (), 0) AS support_share
+FROM (SELECT coalesce(country, 'null') AS country, count(DISTINCT id_oid) AS n_users,
+             sum(patreon_status_campaign_lifetime_support_cents) / 100.0 AS support
+      FROM users_bronze GROUP BY 1)
+"""
+
+SUPPORT_HISTOGRAM_SQL = BRONZE_SQL + """
+, s AS (
+  SELECT coalesce(patreon_status_campaign_lifetime_support_cents, 0) / 100.0 AS c,
+         coalesce(patreon_status_lifetime_support_cents, 0) / 100.0 AS l
+  FROM users_bronze WHERE coalesce(patreon_status_campaign_lifetime_support_cents, 0) > 0),
+m AS (SELECT 'campaign_support' AS measure, c AS x FROM s
+      UNION ALL SELECT 'lifetime_support', l FROM s),
+st AS (SELECT measure, min(x) AS lo, max(x) AS hi FROM m GROUP BY 1),
+b AS (SELECT m.measure,
+             CASE WHEN hi = lo THEN 0 ELSE least(floor((x - lo) / (hi - lo) * 50), 49) END::INTEGER AS bin
+      FROM m JOIN st USING (measure)),
+grid AS (SELECT measure, lo, hi, unnest(CASE WHEN hi = lo THEN [0] ELSE range(0, 50) END)::INTEGER AS bin
+         FROM st)
+SELECT g.measure, g.bin, lo + g.bin * (hi - lo) / 50.0 AS bin_start,
+       CASE WHEN hi = lo THEN lo ELSE lo + g.bin * (hi - lo) / 50.0 + (hi - lo) / 50.0 END AS bin_end,
+       coalesce(n, 0) AS n_users
+FROM grid g LEFT JOIN (SELECT measure, bin, count(*) AS n FROM b GROUP BY 1, 2) c
+  ON c.measure = g.measure AND c.bin = g.bin
+"""
