@@ -36,8 +36,8 @@ def test_duplicate_keys_group_nulls(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), (None, None), (None, None), ("b", 2)],
                                "id string, i long")
     from tierlake.operators.quality import duplicate_keys
-    got = sorted((r.id, r.i, r.n_rows) for r in duplicate_keys(df, ["id", "i"]).collect())
-    assert got == [(None, None, 2), ("a", 1, 2)] or got == [("a", 1, 2), (None, None, 2)]
+    got = {(r.id, r.i, r.n_rows) for r in duplicate_keys(df, ["id", "i"]).collect()}
+    assert got == {(None, None, 2), ("a", 1, 2)}
     with pytest.raises(QualityError):
         assert_unique(df, ["id", "i"])
 
