@@ -1,0 +1,144 @@
+"""A folder of Parquet tables with snapshot commits, for pipelines without a table format.
+
+Each write goes to a new data folder; a table's current state is named by the
+latest commit record, a one-line JSON written by Spark under ``_commits``.  A
+write that fails before its commit leaves the previous state in force, and one
+commit can name several tables, so related tables change together.  Reads of the
+current state never overlap the folder being written, so a table can be rebuilt
+from itself.
+
+Limits: one writer at a time, and the commit is as atomic as the file system's
+job commit of a one-line file.  A catalog with a transactional table format
+(for example one offering ``DataFrame.mergeInto``) should be preferred where
+available; superseded data folders are kept.
+"""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared scratch folder: ``spark.checkpoint.dir``.
+
+    When it is unset on a local master, a fresh temporary folder is set as the
+    checkpoint folder; on a cluster an unset value is an error, because a
+    machine-local folder would not be visible to the executors.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        return d.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    d = tempfile.mkdtemp(prefix="tierlake-checkpoints-")
+    spark.sparkContext.setCheckpointDir(d)
+    return d
+
+
+def new_run_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run under the shared scratch folder."""
+    return f"{shared_dir(spark)}/tierlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+class TableStore:
+    """Tables under ``root``: ``<root>/<table>/<segment>/`` data and ``<root>/_commits/``."""
+
+    def __init__(self, spark: SparkSession, root: str, create: bool = False):
+        """Open the store at ``root``; ``create=True`` starts a new, empty store there."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.tables: dict[str, dict | None] = {}
+        self.progress: dict[str, str] = {}
+        self.seq = 0
+        if not create:
+            self._load()
+
+    # -- state -----------------------------------------------------------------
+    def _load(self) -> None:
+        try:
+            lines = self.spark.read.text(f"{self.root}/_commits/*").collect()
+        except AnalysisException:
+            return
+        for rec in sorted((json.loads(r.value) for r in lines), key=lambda r: r["seq"]):
+            self.seq = max(self.seq, rec["seq"])
+            self.tables.update(rec.get("tables", {}))
+            self.progress.update(rec.get("progress", {}))
+
+    def exists(self, table: str) -> bool:
+        return self.tables.get(table) is not None
+
+    def schema(self, table: str) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self.tables[table]["schema"]))
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of ``table``."""
+        entry = self.tables.get(table)
+        if entry is None:
+            raise KeyError(f"table {table!r} does not exist in {self.root}")
+        schema = self.schema(table)
+        paths = [f"{self.root}/{table}/{s}" for s in entry["segments"]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
+        return self.read(table) if self.exists(table) else self.spark.createDataFrame([], schema)
+
+    # -- writes ----------------------------------------------------------------
+    def stage(self, table: str, df: DataFrame) -> tuple[str, int, str]:
+        """Write ``df`` to a new data folder of ``table``; returns (segment, rows, schema)."""
+        segment = uuid.uuid4().hex
+        obs = Observation(f"rows_{segment}")
+        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists") \
+            .parquet(f"{self.root}/{table}/{segment}")
+        return segment, int(obs.get["n"]), df.schema.json()
+
+    def commit(self, changes: dict, progress: dict | None = None) -> None:
+        """Make staged changes current together.
+
+        ``changes`` maps a table to ('append' | 'overwrite', (segment, rows, schema))
+        or to ('drop', None).
+        """
+        tables = {}
+        for table, (op, staged) in changes.items():
+            if op == "drop":
+                tables[table] = None
+                continue
+            segment, _, schema = staged
+            old = self.tables.get(table)
+            segments = (old["segments"] if (op == "append" and old) else []) + [segment]
+            tables[table] = {"segments": segments, "schema": schema}
+        self.seq += 1
+        record = {"seq": self.seq, "tables": tables, "progress": progress or {}}
+        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
+            .write.mode("overwrite").text(f"{self.root}/_commits/{self.seq:012d}")
+        self.tables.update(tables)
+        self.progress.update(progress or {})
+
+    def append(self, table: str, df: DataFrame, progress: dict | None = None) -> int:
+        """Append rows (creating the table on first load); returns rows written."""
+        staged = self.stage(table, df)
+        self.commit({table: ("append", staged)}, progress)
+        return staged[1]
+
+    def overwrite(self, table: str, df: DataFrame, progress: dict | None = None) -> int:
+        """Replace the rows of ``table``; the old rows stay in force until the commit."""
+        staged = self.stage(table, df)
+        self.commit({table: ("overwrite", staged)}, progress)
+        return staged[1]
+
+    def drop(self, table: str) -> None:
+        if table in self.tables:
+            self.commit({table: ("drop", None)})
+
+    def mark(self, progress: dict) -> None:
+        """Record progress (for example the last finished export drop) on its own."""
+        self.commit({}, progress)
+
