@@ -103,22 +103,21 @@ def record_setting(rows: DataFrame) -> DataFrame:
     A row sets a record when its version time exceeds every version of the same id
     exported in an earlier drop.  Children of every such version were upserted
     when loads ran drop by drop, so this recovers them when drops are grouped.
+    The result keeps the ``_version`` column.
     """
-    v = with_version(rows)
+    v = rows if VERSION in rows.columns else with_version(rows)
     w = (Window.partitionBy("id_oid").orderBy(F.unix_micros("exported_at"))
          .rangeBetween(Window.unboundedPreceding, -1))
-    prior = F.max(VERSION).over(w)
-    return v.filter(prior.isNull() | (F.col(VERSION) > prior))
+    v = v.withColumn("_prior", F.max(VERSION).over(w))
+    return v.filter(F.col("_prior").isNull() | (F.col(VERSION) > F.col("_prior"))).drop("_prior")
 
 
 def _children_rows(history: DataFrame, start, end, explode, child_key) -> DataFrame:
+    """Children of every record-setting version in the window, the newest per child key."""
     from tierlake.functions.columns import closed_range
-    h = history.filter(closed_range(F.coalesce("updated_at_date", "created_at_date"), start, None)
-                       | F.lit(start is None))
-    rs = record_setting(h)
-    if end is not None:
-        rs = rs.filter(closed_range(F.col(VERSION), None, end))
-    kids = explode(rs.drop("exported_at"))
+    v = with_version(history)
+    v = v.filter(closed_range(F.col(VERSION), start, end))
+    kids = explode(record_setting(v).drop("exported_at"))
     w = Window.partitionBy(*child_key).orderBy(F.col(VERSION).desc())
     return kids.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1) \
         .drop("_r", VERSION)
