@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.operators.children import explode_ballots
+from tierlake.operators.children import explode_ballots, explode_translations
 from tierlake.operators.upsert import upsert_rows
 from tierlake.operators.versions import VERSION, latest_versions, with_version
 from tierlake.plans import bronze as B
@@ -151,7 +151,9 @@ def refine(store: TableStore, entity: str, start=None, end=None, children: str =
             incoming_frames.append(versions)
             parents = B.post_parents(versions)
             kids = (B.post_translations(versions) if children == "latest" else
-                    _children_rows(history, start, end, B.post_translations, B.TRANSLATION_KEY))
+                    _children_rows(history, start, end,
+                                   lambda v: explode_translations(v, ("id_oid", VERSION)),
+                                   B.TRANSLATION_KEY))
             B.check_posts(parents, kids)
             plan = {"posts_bronze": (parents, B.POST_KEY),
                     "posts_translations_bronze": (kids, B.TRANSLATION_KEY)}
