@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_by(df: DataFrame, group: str, value: str, out: str,
-                       rsd: float = 0.005, exact_below: int = 100,
+                       rsd: float = 0.01, exact_below: int = 100,
                        margin: float = 1.5) -> DataFrame:
     """Distinct non-NULL ``value`` per ``group``: a HyperLogLog++ estimate, exact when small.
 
