@@ -21,6 +21,6 @@ def approx_distinct_by(df: DataFrame, group: str, value: str, out: str,
     small = est.filter(F.col("_est") < F.lit(exact_below * margin)).select(group)
     small_rows = df.join(small, df[group].eqNullSafe(small[group]), "left_semi")
     exact = (small_rows.filter(F.col(value).isNotNull())
-             .groupBy(group).agg(F.countDistinct(value).alias("_exact")))
-    joined = est.join(exact, est[group].eqNullSafe(exact[group]), "left").drop(exact[group])
-    return joined.select(group, F.coalesce("_exact", "_est").cast("bigint").alias(out))
+             .groupBy(F.col(group).alias("_g")).agg(F.countDistinct(value).alias("_exact")))
+    joined = est.join(exact, est[group].eqNullSafe(exact["_g"]), "left")
+    return joined.select(est[group], F.coalesce("_exact", "_est").cast("bigint").alias(out))
