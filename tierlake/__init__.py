@@ -8,3 +8,11 @@ quality gates trigger actions.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (pandas UDFs, mapInPandas)
+# are shipped by value, so executors need no installed copy of the library.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
