@@ -17,7 +17,7 @@ from tierlake.plans import checks, history, replies
     (replies.model_cost_by_month, replies.MODEL_COST_BY_MONTH_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
-def test_matches_reference(spark, request, folder, fn, sql):
+def test_matches_reference_sql(spark, request, folder, fn, sql):
     d = request.getfixturevalue(folder)
     assert_matches(fn(spark, d), d, sql)
 
