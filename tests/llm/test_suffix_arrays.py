@@ -53,7 +53,7 @@ def test_longest_match_and_removal(spark):
     bench = spark.createDataFrame([("q", item)], "item_id string, text string")
     row = benchmark_matches(docs, bench, window=4).where("doc_id = 1").first()
     assert (row.longest_match, row.longest_item, row.longest_at) == (5, "q", 1)
-    kept = without_leaks(docs, bench, window=4)
+    kept = without_leaks(docs, bench, window=4, block_chars=9)
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [2]
 
 

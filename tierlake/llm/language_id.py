@@ -106,12 +106,14 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     """Fit a model on a sample of about ``per_label`` documents of each label.
 
     The sample is chosen by a hash of the key, so it is the same on every run.  Rows with a
-    null text or label, and texts without a letter, are not used.
+    null text or label, and texts without a letter, are not used.  Without any labelled row
+    the model knows only the label ``und`` and rejects nothing but texts without a letter.
     """
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
     if not counts:
-        raise ValueError("no labelled document to learn from")
+        return Model([UNKNOWN], np.zeros((buckets, 1), np.float32), np.zeros((1, 1), np.float32),
+                     np.zeros(1, np.float32))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_label / n)])
     unit = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = usable.where(unit < share[F.col(label)]).select(
@@ -157,6 +159,18 @@ def predict(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "tex
         .withColumnRenamed("key", key)
 
 
+def in_known_language(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose language is not rejected; columns stay as they are."""
+    buckets = len(model.embeddings)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, text, 1 << 20, 256):
+            score = model.probabilities(subword_shares(b.column(text), buckets)).max(1)
+            yield b.filter(pa.array(score >= model.least_score))
+
+    return docs.where(F.col(text).rlike(r"\p{L}")).mapInArrow(known, docs.schema)
+
+
 def held_out(key: str = "doc_id") -> Column:
     """True for the fifth of the documents that training never sees."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0

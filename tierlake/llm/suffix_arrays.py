@@ -10,6 +10,7 @@ the only thing sent to the tasks is the benchmark, in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -156,6 +157,18 @@ def scan(batches: Iterator[pa.RecordBatch], text: str, bench: Benchmark,
             names=[*names, "n_words", "hits", "items", "longest_match", "longest_item", "longest_at"])
 
 
+def benchmark_blocks(benchmark: DataFrame, item: str, text: str, window: int,
+                     block_chars: int) -> Iterator[Benchmark]:
+    """The benchmark in blocks of about ``block_chars`` characters, at least one."""
+    items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("i"),
+                             F.col(text).alias("t")).where(F.length("t") > 0)
+    total = items.agg(F.sum(F.length("t"))).first()[0] or 0
+    n_blocks = max(1, -(-total // block_chars))
+    for b in range(n_blocks):
+        rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(n_blocks)) == b).collect()
+        yield Benchmark([r.i for r in rows], [r.t for r in rows], window)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                       text: str = "text", item: str = "item_id", item_text: str = "text",
                       window: int = 10, block_chars: int = 4_000_000) -> DataFrame:
@@ -165,22 +178,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     shorter; ``hits`` are the word ranges covered by occurring windows and ``longest_at``
     the word position of the longest match.  Null or empty texts have no words and match
     nothing, repeated rows are judged alike, and an empty benchmark leaves every document
-    clean.  The benchmark is searched in blocks of about ``block_chars`` characters, so
-    what a task holds does not grow with it.
+    clean.  What a task holds of the benchmark does not grow with it.
     """
-    items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("i"),
-                             F.col(item_text).alias("t")).where(F.length("t") > 0)
-    total = items.agg(F.sum(F.length("t"))).first()[0] or 0
-    n_blocks = max(1, -(-total // block_chars))
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = f"key {docs.schema[key].dataType.simpleString()}, {RESULT}"
-    found = None
-    for b in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(n_blocks)) == b).collect()
-        bench = Benchmark([r.i for r in rows], [r.t for r in rows], window)
-        part = source.mapInArrow(lambda it, bench=bench: scan(it, "text", bench, window), schema)
-        found = part if found is None else found.unionByName(part)
-    if n_blocks > 1:
+    parts = [source.mapInArrow(lambda it, bench=bench: scan(it, "text", bench, window), schema)
+             for bench in benchmark_blocks(benchmark, item, item_text, window, block_chars)]
+    found = reduce(DataFrame.unionByName, parts)
+    if len(parts) > 1:
         positions = F.flatten(F.transform(
             F.flatten(F.collect_list("hits")), lambda r: F.sequence(r["first"], r["end"] - 1)))
         single = F.transform(F.array_sort(F.array_distinct(positions)),
@@ -195,14 +200,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     return found.withColumnRenamed("key", key).withColumn("n_hit", n_hit)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
-                  text: str = "text", **options) -> DataFrame:
-    """Rows of ``docs`` in which no benchmark window occurs; columns stay as they are.
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+                  item_text: str = "text", window: int = 10, block_chars: int = 4_000_000) -> DataFrame:
+    """Rows of ``docs`` in which no benchmark window occurs; columns stay as they are."""
+    def clean(batches: Iterator[pa.RecordBatch], bench: Benchmark) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            w = words_of(batch.column(text), lowered_alphanumeric())
+            at, _ = shard_hits(w, bench, window)
+            leaked = np.searchsorted(w.first, at, side="right") - 1
+            yield batch.filter(pa.array(~np.isin(np.arange(batch.num_rows), leaked)))
 
-    ``key`` must be unique among rows with different texts.
-    """
-    hits = benchmark_matches(docs, benchmark, key, text, **options)
-    return docs.join(hits.where("n_hit > 0").select(key), key, "left_anti").select(docs.columns)
+    for bench in benchmark_blocks(benchmark, item, item_text, window, block_chars):
+        docs = docs.mapInArrow(lambda it, bench=bench: clean(it, bench), docs.schema)
+    return docs
 
 
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
