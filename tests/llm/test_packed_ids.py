@@ -43,7 +43,8 @@ def test_file_round_trip(width):
 def test_words_encode_like_whole_texts(spark, odd_dir):
     tokenizer = Tokenizer.from_file(path())
     texts = [r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("text").collect()]
-    texts += ["a ¤ b¤ ¤", "¤", None, "", "  x́ don't  I'LL\x00 <|endoftext|> ", "x" * 5000]
+    texts += ["a ¤ b¤ ¤", "¤", None, "", "  x́ don't  I'LL\x00 <|endoftext|> ", "x" * 5000,
+              "it's,'s 'Tis a.b,c1's2 É's…a ...a…' x'll.'d 12ab-3 \u0130stanbul"]
     encoder = WordEncoder(tokenizer, most=1000)
     for at in range(0, len(texts), 200):
         part = texts[at:at + 200]

@@ -122,13 +122,21 @@ class Reader:
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Right for tokenizers that drop white space and never join text across it.  Words are
-    told apart by 64-bit hashes.  New words go to the tokenizer in long texts, with a
+    Right for tokenizers that lower-case texts, drop white space, and keep letters apart from
+    digits and punctuation: words are also cut between an ASCII letter and another ASCII
+    character, but never beside an apostrophe, which may start a contraction.  Texts that
+    spell out a special token are encoded whole.  Words are told apart by 64-bit hashes.  New words go to the tokenizer in long texts, with a
     separator of one known id between them; at most ``most`` words are remembered.
     """
 
     def __init__(self, tokenizer, most: int = 400_000):
         self.tokenizer, self.most = tokenizer, most
+        self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.table = blank_separated()
+        self.table[65:91] += 32
+        letter = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+        self.sides = np.where(letter, 1, -1).astype(np.int8)
+        self.sides[[9, 10, 11, 12, 13, 32, 39, *range(128, 256)]] = 0
         self.separator, self.mark = next(
             (c, e[0]) for c in "¤¦§¶|" if len(e := self._encode([c])[0]) == 1)
         self._forget()
@@ -161,7 +169,7 @@ class WordEncoder:
         self.known, self.at, self.size = known[rank], np.r_[self.at, at][rank], np.r_[self.size, size][rank]
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
-        w = words_of(column, blank_separated())
+        w = words_of(column, self.table, self.sides)
         distinct, first, which = np.unique(w.hashes, return_index=True, return_inverse=True)
         if len(self.known) > self.most:
             self._forget()
@@ -175,7 +183,13 @@ class WordEncoder:
         ends = np.cumsum(size)
         ids = self.ids[np.repeat(self.at[place] - ends + size, size) + np.arange(size.sum())]
         bounds = np.r_[0, ends][w.first]
-        return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        found = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        text = w.data.tobytes()
+        if any(t in text for t in self.special):
+            for i, (a, b) in enumerate(zip(w.bounds[:-1], w.bounds[1:])):
+                if any(t in text[a:b] for t in self.special):
+                    found[i] = self._encode([text[a:b].decode()])[0]
+        return found
 
 
 class TextEncoder:

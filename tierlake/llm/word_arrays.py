@@ -102,12 +102,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def words_of(column: pa.Array, table: np.ndarray) -> Words:
+def words_of(column: pa.Array, table: np.ndarray, sides: np.ndarray | None = None) -> Words:
+    """Words of each text; ``sides`` maps bytes to -1, 0 or 1 and also cuts between -1 and 1."""
     data, bounds = text_bytes(column)
     mapped = table[data]
     inside = mapped > 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
+    if sides is not None:
+        side = sides[data]
+        begins[1:] |= side[1:] * side[:-1] < 0
     edges = bounds[:-1][bounds[:-1] < len(data)]
     begins[edges] = inside[edges]  # a word never runs from one document into the next
     start = np.flatnonzero(begins)
