@@ -159,14 +159,18 @@ def predict(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "tex
         .withColumnRenamed("key", key)
 
 
-def in_known_language(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose language is not rejected; columns stay as they are."""
+def in_known_language(docs: DataFrame, model: Model, text: str = "text", share: float = 0.5) -> DataFrame:
+    """Rows of ``docs`` in a language that the model knows; columns stay as they are.
+
+    Texts without a letter go, and those that score under ``share`` of the model's limit:
+    documents that mix known languages score below the limit itself.
+    """
     buckets = len(model.embeddings)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, text, 1 << 20, 256):
             score = model.probabilities(subword_shares(b.column(text), buckets)).max(1)
-            yield b.filter(pa.array(score >= model.least_score))
+            yield b.filter(pa.array(score >= share * model.least_score))
 
     return docs.where(F.col(text).rlike(r"\p{L}")).mapInArrow(known, docs.schema)
 
