@@ -21,17 +21,23 @@ REPLY_CONTENT = T.StructType([
 ])
 
 
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def decode_content(text):
     """(valid, summary, keywords) of one reply text.
 
     Valid means the whole text, white space aside, is one JSON object whose
     ``summary`` is a string.  ``keywords`` is kept only when it is a list of strings.
+    NaN and infinities are not JSON, and half of an escaped emoji is not text.
     """
     if text is None:
         return False, None, None
     try:
-        obj = json.loads(text)
-    except (ValueError, TypeError):
+        obj = json.loads(text, parse_constant=_not_json)
+        json.dumps(obj, ensure_ascii=False).encode()  # fails on half of an escaped pair
+    except (ValueError, TypeError, RecursionError):
         return False, None, None
     if not isinstance(obj, dict):
         return False, None, None

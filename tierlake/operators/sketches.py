@@ -6,21 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_by(df: DataFrame, group: str, value: str, out: str,
-                       rsd: float = 0.01, exact_below: int = 100,
-                       margin: float = 1.5) -> DataFrame:
-    """Distinct non-NULL ``value`` per ``group``: a HyperLogLog++ estimate, exact when small.
+def approx_distinct_by(df: DataFrame, group: str, value: str, out: str, bits: int = 14) -> DataFrame:
+    """Distinct non-NULL ``value`` per ``group``, estimated in one pass.
 
-    One partial aggregate builds a fixed-size sketch per group, so the shuffle
-    carries sketches, not values.  Groups whose estimate falls below
-    ``exact_below * margin`` are recounted exactly from their own rows, which by
-    construction are few; their exact count replaces the estimate.  A NULL group
-    is a group of its own.
+    A sketch lists the values of a small group and turns into ``2 ** bits`` counters as the
+    group grows, so small groups are counted exactly and the shuffle carries no more than a
+    sketch for each group and task.  A NULL group is a group of its own.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < F.lit(exact_below * margin)).select(group)
-    small_rows = df.join(small, df[group].eqNullSafe(small[group]), "left_semi")
-    exact = (small_rows.filter(F.col(value).isNotNull())
-             .groupBy(F.col(group).alias("_g")).agg(F.countDistinct(value).alias("_exact")))
-    joined = est.join(exact, est[group].eqNullSafe(exact["_g"]), "left")
-    return joined.select(est[group], F.coalesce("_exact", "_est").cast("bigint").alias(out))
+    sketch = F.hll_sketch_agg(F.col(value), F.lit(bits))
+    return df.groupBy(group).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(out))

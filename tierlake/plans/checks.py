@@ -113,8 +113,10 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         return df.select((F.col(expr) if isinstance(expr, str) else expr).alias("_x"))
 
     lifetime = "patreon_status_lifetime_support_cents"
+    member_ids = read_documents(spark, data_dir, "users").select(
+        F.col("_id").getField("$oid").alias("_x"))
     parts = [
-        _metric("users_ids", "distinct", x(users, "id_oid"), x(users, "id_oid")),
+        _metric("users_ids", "distinct", member_ids, x(users, "id_oid")),
         _metric("users_lifetime_cents", "sum", x(users, lifetime), x(users, lifetime)),
         _metric("posts_ids", "distinct", x(posts, "id_oid"), x(lp, "id_oid")),
         _metric("posts_multiple_votes", "count_true", x(posts, "multiple_votes"),

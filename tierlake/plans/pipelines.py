@@ -124,7 +124,8 @@ def _children_rows(history: DataFrame, start, end, explode, child_key) -> DataFr
 
 
 def refine(store: TableStore, entity: str, start=None, end=None, children: str = "latest",
-           progress: dict | None = None, on_key_violation: str = "fail") -> dict:
+           progress: dict | None = None, on_key_violation: str = "fail",
+           replace: bool = False) -> dict:
     """Upsert the latest version per document in ``[start, end]`` into bronze.
 
     ``children`` = 'latest' explodes the latest versions only (one run over all
@@ -133,7 +134,8 @@ def refine(store: TableStore, entity: str, start=None, end=None, children: str =
     rows before anything is written; all tables of the entity commit together.
     With ``on_key_violation='quarantine'`` choices whose (ballot, option index)
     repeats, as when one ballot lists an option twice, go to
-    ``votes_bronze_quarantine`` instead of failing the run.
+    ``votes_bronze_quarantine`` instead of failing the run.  ``replace`` leaves out
+    what the bronze tables held before.
     """
     history = raw_history(store, entity)
     counts = {}
@@ -181,7 +183,8 @@ def refine(store: TableStore, entity: str, start=None, end=None, children: str =
             plan = {"votes_bronze": (rows, B.CHOICE_KEY)}
         changes = {}
         for table, (rows, key) in plan.items():
-            current = store.read_or_empty(table, rows.schema)
+            current = store.spark.createDataFrame([], rows.schema) if replace else \
+                store.read_or_empty(table, rows.schema)
             merged = upsert_rows(current, rows, key)
             staged = store.stage(table, merged)
             changes[table] = ("overwrite", staged)
