@@ -103,8 +103,7 @@ def disclosing_terms(docs: DataFrame, key: str, reach: int = 100, min_documents:
                       .where(F.col("both") >= min_documents), "repeated-pairs")
     words = docs.select(F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    with_term = words.join(together.select("term").distinct(), "term", "left_semi") \
-        .groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    with_term = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     with_entity = mentions.select(key, "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     n = docs.count()
     content = F.log2(F.lit(float(max(n, 2))) / F.col("n_entity"))
