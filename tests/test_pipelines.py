@@ -71,7 +71,7 @@ def test_ballot_ingest_resumes_and_is_idempotent(spark, sf_small, scratch_dir):
     P.ingest_drop_by_drop(full, docs, "ballots", drops_per_step=200)
     drops = P.export_drops(docs)
     part = TableStore(spark, f"{scratch_dir}/part", create=True)
-    P.ingest_drop_by_drop(part, docs.filter(F.col("exported_at") <= F.lit(drops[300])),
+    P.ingest_drop_by_drop(part, P.in_step(docs, (drops[0], drops[300])),
                           "ballots", drops_per_step=100)
     resumed = TableStore(spark, f"{scratch_dir}/part")
     P.ingest_drop_by_drop(resumed, docs, "ballots", drops_per_step=500)

@@ -41,3 +41,54 @@ def test_replay_keeps_last_exported_version(spark, sf_small, scratch_dir):
     assert set(got) == set(last)
     for k, r in last.items():
         assert got[k].updated_at_date == r.updated_at_date and got[k].body == r.body
+
+
+def _few_drops(spark, data_dir, folder):
+    """The export tables with their drops gathered into three that hold early and late versions."""
+    for table in ("user_docs", "post_docs", "comment_docs", "ballot_docs"):
+        docs = spark.read.parquet(f"{data_dir}/{table}.parquet")
+        day = F.year("exported_at") % 3
+        docs.withColumn("exported_at", F.timestamp_seconds(F.lit(1_700_000_000) + day * 86_400)) \
+            .write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_counts_per_drop_do_not_depend_on_grouping(spark, sf_small, scratch_dir):
+    data = _few_drops(spark, sf_small, f"{scratch_dir}/exports")
+    expected = {}
+    for entity in P.raw.ENTITIES:
+        store = TableStore(spark, f"{scratch_dir}/{entity}", create=True)
+        docs = P.read_export(spark, data, entity)
+        for drop in P.export_drops(docs):
+            P.ingest(store, P.in_step(docs, (drop, drop)), entity)
+            counts = P.refine(store, entity, start=R._min_version(store, entity, (drop, drop)),
+                              on_key_violation="quarantine")
+            expected[P.BRONZE_TABLES[entity][0], drop] = counts[P.BRONZE_TABLES[entity][0]]
+    rows = R.load_row_counts(spark, data, drops_per_step=2).select(
+        "table_name", F.unix_micros("drop").alias("drop"), "n_rows").collect()
+    got = {(r.table_name, r.drop): r.n_rows for r in rows if r.table_name.endswith("_bronze")}
+    assert got == expected
+
+
+def test_a_run_stopped_after_any_commit_resumes(spark, sf_small, scratch_dir, monkeypatch):
+    data = _few_drops(spark, sf_small, f"{scratch_dir}/exports")
+    whole = TableStore(spark, f"{scratch_dir}/whole", create=True)
+    R.run_refresh(whole, spark, data, drops_per_step=None)
+    expected = {t: _rows(whole.read(t)) for t in [*R.BRONZE_KEYS, *P.RAW_TABLES.values()]}
+    commit = TableStore.commit
+
+    def commit_and_stop(self, changes, progress=None):
+        commit(self, changes, progress)
+        raise KeyboardInterrupt
+
+    path = f"{scratch_dir}/stopped"
+    monkeypatch.setattr(TableStore, "commit", commit_and_stop)
+    for _ in range(whole.seq):
+        try:
+            R.run_refresh(TableStore(spark, path), spark, data, drops_per_step=None)
+        except KeyboardInterrupt:
+            pass
+    stopped = TableStore(spark, path)
+    assert stopped.seq == whole.seq
+    for table, rows in expected.items():
+        assert _rows(stopped.read(table)) == rows, table

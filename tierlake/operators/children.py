@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import parse_utc_timestamp
@@ -37,6 +37,22 @@ def explode_ballots(ballots: DataFrame, array_col: str = "votes") -> DataFrame:
                     F.col("_v.weight").alias("vote_weight"))
 
 
+def split_choices(choices: DataFrame, within=()) -> tuple[DataFrame, DataFrame]:
+    """Split exploded ballots into (choices to load, refused choices with a ``reason``).
+
+    A ballot that lists an option twice does not say which weight holds, so all its
+    entries for that option are refused, as are entries without an option; its other
+    choices load.  ``within`` names columns that tell apart several versions of a ballot.
+    The window reuses a partitioning by ballot id.
+    """
+    w = Window.partitionBy("id_oid", *within, "vote_index")
+    reason = (F.when(F.col("vote_index").isNull(), F.lit("missing_option"))
+              .when(F.count(F.lit(1)).over(w) > 1, F.lit("repeated_option")))
+    tagged = choices.withColumn("reason", reason)
+    return (tagged.filter(F.col("reason").isNull()).drop("reason"),
+            tagged.filter(F.col("reason").isNotNull()))
+
+
 def explode_options(df: DataFrame, options_col: str = "translations_options") -> DataFrame:
     """One row per option with its 0-based ``index``.
 

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.operators.children import explode_ballots, explode_translations
+from tierlake.operators.children import explode_ballots, explode_translations, split_choices
 from tierlake.operators.quality import assert_no_nulls, assert_unique
 from tierlake.operators.versions import latest_versions
 from tierlake.plans import raw
@@ -50,8 +50,8 @@ def refine_comments_rows(raw_comments: DataFrame, start=None, end=None) -> DataF
 
 
 def refine_choices_rows(raw_ballots: DataFrame, start=None, end=None) -> DataFrame:
-    """Choices of the latest ballot versions: one row per element of ``votes``."""
-    return explode_ballots(latest_versions(raw_ballots, start=start, end=end))
+    """Choices of the latest ballot versions, without repeated ones."""
+    return split_choices(explode_ballots(latest_versions(raw_ballots, start=start, end=end)))[0]
 
 
 def check_posts(parents: DataFrame, children: DataFrame) -> None:
@@ -118,7 +118,7 @@ class Layers:
 
     @cached_property
     def choices(self) -> DataFrame:
-        return explode_ballots(self.ballots)
+        return split_choices(explode_ballots(self.ballots))[0]
 
     def localized_posts(self, language: str = "en") -> DataFrame:
         from tierlake.plans.silver import localized_posts
@@ -235,7 +235,9 @@ ballots_latest AS (
 choices_bronze AS (
   SELECT id_oid, created_at_date, updated_at_date, post_id_oid, user_id_oid,
          v.index AS vote_index, v.weight AS vote_weight
-  FROM (SELECT *, unnest(votes) AS v FROM ballots_latest)),
+  FROM (SELECT *, unnest(votes) AS v FROM ballots_latest)
+  WHERE v.index IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY id_oid, v.index) = 1),
 localized_posts AS (
   SELECT p.id_oid, p.created_at_date, p.updated_at_date, p.type, p.multiple_votes,
          t.translations_title, t.translations_description,

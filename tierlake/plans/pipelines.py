@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.operators.children import explode_ballots, explode_translations
+from tierlake.operators.children import explode_ballots, explode_translations, split_choices
 from tierlake.operators.upsert import upsert_rows
 from tierlake.operators.versions import VERSION, latest_versions, with_version
 from tierlake.plans import bronze as B
@@ -44,8 +44,9 @@ def read_export(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
 
 
 def export_drops(docs: DataFrame) -> list:
-    """Distinct export drop times, ascending: one small value per drop."""
-    return [r[0] for r in docs.select("exported_at").distinct().orderBy("exported_at").collect()]
+    """Distinct export drop times in epoch microseconds, ascending: one value per drop."""
+    drops = docs.select("exported_at").distinct().select(F.unix_micros("exported_at"))
+    return sorted(r[0] for r in drops.collect())
 
 
 def drop_steps(drops: list, drops_per_step: int | None) -> list[tuple]:
@@ -57,7 +58,14 @@ def drop_steps(drops: list, drops_per_step: int | None) -> list[tuple]:
 
 
 def in_step(docs: DataFrame, step: tuple) -> DataFrame:
-    return docs.filter(F.col("exported_at").between(step[0], step[1]))
+    """Rows of the drops from the first to the last one of a step."""
+    first, last = (F.timestamp_micros(F.lit(t)) for t in step)
+    return docs.filter(F.col("exported_at").between(first, last))
+
+
+def after_drop(docs: DataFrame, drop: int | None) -> DataFrame:
+    """Rows exported after a drop; all rows if it is ``None``."""
+    return docs if drop is None else docs.filter(F.col("exported_at") > F.timestamp_micros(F.lit(drop)))
 
 
 # --- ingest ------------------------------------------------------------------------
@@ -112,12 +120,15 @@ def record_setting(rows: DataFrame) -> DataFrame:
     return v.filter(F.col("_prior").isNull() | (F.col(VERSION) > F.col("_prior"))).drop("_prior")
 
 
-def _children_rows(history: DataFrame, start, end, explode, child_key) -> DataFrame:
-    """Children of every record-setting version in the window, the newest per child key."""
+def _children_rows(history: DataFrame, start, end, explode) -> DataFrame:
+    """Children of every record-setting version in the window, with its ``_version``."""
     from tierlake.functions.columns import closed_range
     v = with_version(history)
     v = v.filter(closed_range(F.col(VERSION), start, end))
-    kids = explode(record_setting(v).drop("exported_at"))
+    return explode(record_setting(v).drop("exported_at"))
+
+
+def _newest_children(kids: DataFrame, child_key) -> DataFrame:
     w = Window.partitionBy(*child_key).orderBy(F.col(VERSION).desc())
     return kids.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1) \
         .drop("_r", VERSION)
@@ -132,9 +143,9 @@ def refine(store: TableStore, entity: str, start=None, end=None, children: str =
     rows); 'record_setting' also keeps children of versions superseded within the
     same batch of drops, as drop-by-drop loading would.  Gates run on the incoming
     rows before anything is written; all tables of the entity commit together.
-    With ``on_key_violation='quarantine'`` choices whose (ballot, option index)
-    repeats, as when one ballot lists an option twice, go to
-    ``votes_bronze_quarantine`` instead of failing the run.  ``replace`` leaves out
+    With ``on_key_violation='quarantine'`` the choices that ``split_choices`` refuses
+    go to ``votes_bronze_quarantine``, which holds those of the last run that refused
+    any of a ballot; otherwise they fail the run.  ``replace`` leaves out
     what the bronze tables held before.
     """
     history = raw_history(store, entity)
@@ -153,9 +164,9 @@ def refine(store: TableStore, entity: str, start=None, end=None, children: str =
             incoming_frames.append(versions)
             parents = B.post_parents(versions)
             kids = (B.post_translations(versions) if children == "latest" else
-                    _children_rows(history, start, end,
-                                   lambda v: explode_translations(v, ("id_oid", VERSION)),
-                                   B.TRANSLATION_KEY))
+                    _newest_children(_children_rows(
+                        history, start, end, lambda v: explode_translations(v, ("id_oid", VERSION))),
+                        B.TRANSLATION_KEY))
             B.check_posts(parents, kids)
             plan = {"posts_bronze": (parents, B.POST_KEY),
                     "posts_translations_bronze": (kids, B.TRANSLATION_KEY)}
@@ -167,17 +178,16 @@ def refine(store: TableStore, entity: str, start=None, end=None, children: str =
         else:
             if children == "latest":
                 rows = explode_ballots(latest_versions(history, start=start, end=end))
+                good, refused = split_choices(rows)
             else:
-                rows = _children_rows(history, start, end, explode_ballots, B.CHOICE_KEY)
+                rows = _children_rows(history, start, end, explode_ballots)
+                good, refused = split_choices(rows, [VERSION])
+                good, refused = _newest_children(good, B.CHOICE_KEY), refused.drop(VERSION)
             if on_key_violation == "quarantine":
-                w = Window.partitionBy(*B.CHOICE_KEY)
-                flagged = rows.withColumn(
-                    "_bad", (F.count(F.lit(1)).over(w) > 1) | F.col("vote_index").isNull()
-                    | F.col("id_oid").isNull())
-                rejected = flagged.filter("_bad").drop("_bad")
-                rows = flagged.filter(~F.col("_bad")).drop("_bad")
-                extra["votes_bronze_quarantine"] = rejected
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+                rows = good
+                table = "votes_bronze_quarantine"
+                extra[table] = upsert_rows(store.read_or_empty(table, refused.schema), refused, ["id_oid"])
+            rows = rows.drop(VERSION).persist(StorageLevel.MEMORY_AND_DISK)
             incoming_frames.append(rows)
             B.check_choices(rows)
             plan = {"votes_bronze": (rows, B.CHOICE_KEY)}
@@ -190,7 +200,7 @@ def refine(store: TableStore, entity: str, start=None, end=None, children: str =
             changes[table] = ("overwrite", staged)
             counts[table] = rows.count()
         for table, rows in extra.items():
-            changes[table] = ("append", store.stage(table, rows))
+            changes[table] = ("overwrite", store.stage(table, rows))
         store.commit(changes, progress)
     finally:
         for f in incoming_frames:
@@ -222,9 +232,9 @@ def ingest_drop_by_drop(store: TableStore, docs: DataFrame, entity: str,
     """
     key = f"ingest:{entity}"
     done = store.progress.get(key)
-    pending = docs if done is None else docs.filter(F.col("exported_at") > F.lit(done).cast("timestamp"))
+    pending = after_drop(docs, done)
     for step in drop_steps(export_drops(pending), drops_per_step):
-        ingest(store, in_step(pending, step), entity, progress={key: step[1].isoformat()})
+        ingest(store, in_step(pending, step), entity, progress={key: step[1]})
     return store
 
 

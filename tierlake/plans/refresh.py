@@ -5,17 +5,20 @@ drops does not change the result: raw tables are appends (ballots keep the last
 loaded version), bronze keeps the greatest version time, and children (post
 translations, ballot choices) are taken from every version that was the newest
 when its drop arrived, exactly as single-drop steps would have written them.
-Each ingest commits with its progress mark, so a stopped run resumes after the
-last finished step without loading a drop twice; refining is idempotent.
+Ingesting and refining each commit with a progress mark of their own, so a run
+stopped anywhere resumes with the work it had not committed and loads no drop twice.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierlake.operators.children import explode_ballots, split_choices
 from tierlake.operators.upsert import upsert_rows
 from tierlake.operators.versions import VERSION, with_version
 from tierlake.plans import bronze as B
@@ -33,51 +36,108 @@ COUNTED_TABLES = ["users_raw", "posts_raw", "posts_comments_raw", "users_bronze"
 
 
 def _min_version(store: TableStore, entity: str, step: tuple):
-    hist = P.raw_history(store, entity).filter(F.col("exported_at").between(step[0], step[1]))
-    return with_version(hist).agg(F.min(VERSION)).collect()[0][0]
+    hist = P.in_step(P.raw_history(store, entity), step)
+    first = with_version(hist).agg(F.unix_micros(F.min(VERSION))).first()[0]
+    return None if first is None else F.timestamp_micros(F.lit(first))
 
 
 def run_refresh(store: TableStore, spark: SparkSession, data_dir: str,
                 drops_per_step: int | None = 366, stop_after_steps: int | None = None) -> None:
     """Load every pending export drop of all four entities into raw and bronze."""
     docs = {e: P.read_export(spark, data_dir, e) for e in raw.ENTITIES}
-    drops = sorted(set().union(*[P.export_drops(d) for d in docs.values()]))
-    done = store.progress.get("refresh")
-    pending = [d for d in drops if done is None or d.isoformat() > done]
-    for i, step in enumerate(P.drop_steps(pending, drops_per_step)):
+    refined = [store.progress.get(f"refined:{e}") for e in raw.ENTITIES]
+    done = None if None in refined else min(refined)
+    drops = sorted(set().union(*[P.export_drops(P.after_drop(d, done)) for d in docs.values()]))
+    for i, step in enumerate(P.drop_steps(drops, drops_per_step)):
         if stop_after_steps is not None and i >= stop_after_steps:
             return
-        mark = step[1].isoformat()
         for entity in raw.ENTITIES:
-            key = f"refresh:{entity}"
-            if store.progress.get(key, "") >= mark:
-                continue
-            P.ingest(store, P.in_step(docs[entity], step), entity, progress={key: mark})
-            _record_raw_counts(store, entity, step)
-            start = _min_version(store, entity, step)
-            if start is None:
-                continue
-            counts = P.refine(store, entity, start=start, children="record_setting",
-                              on_key_violation="quarantine")
-            _record_bronze_counts(store, counts, step[1])
-        store.mark({"refresh": mark})
-
-
-def _record_raw_counts(store: TableStore, entity: str, step: tuple) -> None:
-    table = P.RAW_TABLES[entity]
-    if entity == "ballots":
+            _load_step(store, docs[entity], entity, step)
+
+
+def _load_step(store: TableStore, docs: DataFrame, entity: str, step: tuple) -> None:
+    """Ingest, then refine one step of drops; each commits together with its own mark."""
+    ingested, refined = f"ingested:{entity}", f"refined:{entity}"
+    loaded = store.progress.get(ingested)
+    if loaded is None or loaded < step[1]:
+        P.ingest(store, P.after_drop(P.in_step(docs, step), loaded), entity, {ingested: step[1]})
+    if store.progress.get(refined) is not None and store.progress[refined] >= step[1]:
         return
-    rows = store.read(table).filter(F.col("exported_at").between(step[0], step[1]))
-    counts = rows.groupBy(F.col("exported_at").alias("drop")).agg(
-        F.count(F.lit(1)).alias("n_rows")).select(F.lit(table).alias("table_name"), "drop", "n_rows")
-    store.append(LOAD_COUNTS, counts)
+    start = _min_version(store, entity, step)
+    if start is None and all(store.exists(t) for t in P.BRONZE_TABLES[entity]):
+        store.mark({refined: step[1]})
+    else:
+        P.refine(store, entity, start=start, children="record_setting",
+                 progress={refined: step[1]}, on_key_violation="quarantine")
+
 
+# --- rows written per drop ----------------------------------------------------------
 
-def _record_bronze_counts(store: TableStore, counts: dict, last_drop) -> None:
-    rows = [(t, last_drop, int(n)) for t, n in counts.items() if t in COUNTED_TABLES]
-    if rows:
-        store.append(LOAD_COUNTS, store.spark.createDataFrame(
-            rows, "table_name string, drop timestamp, n_rows bigint"))
+def upserted_rows(history: DataFrame, weigh=None) -> DataFrame:
+    """Rows that refining each drop on its own upserts: ``drop`` and ``n_rows``.
+
+    Refining a drop writes every document whose latest version so far is no older than
+    the drop's oldest one.  So a version counts from the drop that makes it the latest
+    until the drop that replaces it, wherever the drop's window reaches back to it.
+    ``weigh`` turns distinct versions into ``id_oid``, ``_version``, ``_first`` and
+    ``n`` rows each; by default every distinct version is one row.
+    """
+    rows = with_version(history).withColumn("_drop", F.unix_micros("exported_at")) \
+        .withColumn(VERSION, F.unix_micros(VERSION))
+    content = [c for c in rows.columns if c not in ("exported_at", "_drop")]
+    once = rows.groupBy(*content).agg(F.min("_drop").alias("_first"))
+    weighed = once.withColumn("n", F.lit(1)) if weigh is None else weigh(once)
+    so_far = Window.partitionBy("id_oid").orderBy("_first").rangeBetween(Window.unboundedPreceding, 0)
+    newer = Window.partitionBy("id_oid").orderBy(VERSION).rangeBetween(1, Window.unboundedFollowing)
+    latest = (weighed.withColumn("_top", F.max(VERSION).over(so_far)).filter(F.col(VERSION) == F.col("_top"))
+              .withColumn("_replaced", F.min("_first").over(newer)))
+    changes = latest.select(VERSION, F.explode(F.array(
+        F.struct(F.col("_first").alias("drop"), F.col("n").cast("long").alias("n")),
+        F.struct(F.col("_replaced").alias("drop"), (-F.col("n")).cast("long").alias("n")))).alias("c")) \
+        .select(VERSION, "c.drop", "c.n").filter(F.col("drop").isNotNull())
+    windows = rows.groupBy(F.col("_drop").alias("drop")).agg(F.min(VERSION).alias("start"))
+    starts = np.unique([r.start for r in windows.select("start").distinct().collect()]).astype("int64")
+
+    @F.pandas_udf("long")
+    def reach(version: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, version.to_numpy(), side="right"))
+
+    def running(changes_and_windows: pd.DataFrame) -> pd.DataFrame:
+        table, out = np.zeros(len(starts) + 1, "int64"), []
+        for drop, g in changes_and_windows.sort_values("drop").groupby("drop"):
+            np.add.at(table, g["reach"].to_numpy(), g["n"].to_numpy())
+            window = g.loc[g["is_window"], "reach"]
+            if len(window):
+                out.append((drop, table[window.iloc[0]:].sum()))
+        return pd.DataFrame(out, columns=["drop", "n_rows"])
+
+    # One row per drop and reach: their number follows the days of the history, not its rows.
+    summed = changes.select("drop", "n", reach(VERSION).alias("reach")).groupBy("drop", "reach") \
+        .agg(F.sum("n").alias("n")).select("drop", "reach", "n", F.lit(False).alias("is_window"))
+    asked = windows.select("drop", reach("start").alias("reach"), F.lit(0).cast("long").alias("n"),
+                           F.lit(True).alias("is_window"))
+    return summed.unionByName(asked).groupBy().applyInPandas(running, "drop long, n_rows long") \
+        .select(F.timestamp_micros("drop").alias("drop"), "n_rows")
+
+
+def _choices_per_version(ballots: DataFrame) -> DataFrame:
+    choices = split_choices(explode_ballots(ballots), [VERSION])[0]
+    n = choices.groupBy("id_oid", VERSION, "_first").agg(F.count(F.lit(1)).alias("n"))
+    return ballots.select("id_oid", VERSION, "_first").join(n, ["id_oid", VERSION, "_first"], "left") \
+        .fillna(0, ["n"])
+
+
+def record_load_counts(store: TableStore) -> None:
+    """Write the side table of rows that each drop appended to raw and upserted to bronze."""
+    parts = []
+    for entity in raw.ENTITIES:
+        history = P.raw_history(store, entity)
+        if entity != "ballots":
+            appended = history.groupBy(F.col("exported_at").alias("drop")).agg(F.count(F.lit(1)).alias("n_rows"))
+            parts.append(appended.withColumn("table_name", F.lit(P.RAW_TABLES[entity])))
+        upserted = upserted_rows(history, _choices_per_version if entity == "ballots" else None)
+        parts.append(upserted.withColumn("table_name", F.lit(P.BRONZE_TABLES[entity][0])))
+    store.overwrite(LOAD_COUNTS, reduce(DataFrame.unionByName, parts).select("table_name", "drop", "n_rows"))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, drops_per_step: int | None = 1000) -> DataFrame:
@@ -102,13 +162,12 @@ def publish_silver(store: TableStore) -> None:
 def load_row_counts(spark: SparkSession, data_dir: str, drops_per_step: int | None = 1000) -> DataFrame:
     """Rows written per table and export drop by a full refresh; 0 when a drop wrote nothing.
 
-    Raw counts are exact per drop; a bronze upsert covers a whole step of drops
-    and is counted at the step's last drop.
+    The counts are those of loading every drop on its own, whatever ``drops_per_step`` is.
     """
     store = TableStore(spark, new_run_dir(spark, "refresh"), create=True)
     run_refresh(store, spark, data_dir, drops_per_step)
-    counts = store.read(LOAD_COUNTS).groupBy("table_name", "drop").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"))
+    record_load_counts(store)
+    counts = store.read(LOAD_COUNTS)
     docs = [P.read_export(spark, data_dir, e).select(F.col("exported_at").alias("drop"))
             for e in raw.ENTITIES]
     grid = reduce(DataFrame.unionByName, docs).distinct().select(
@@ -132,14 +191,14 @@ def replay_drops(store: TableStore, docs: DataFrame, drops_per_step: int | None
     """Upsert comment drops in arrival order; an incoming row replaces even a newer one."""
     done = store.progress.get("replay")
     for step in P.drop_steps(P.export_drops(docs), drops_per_step):
-        if done is not None and step[1].isoformat() <= done:
+        if done is not None and step[1] <= done:
             continue
         loaded, _ = raw.gate(raw.flatten_entity(P.in_step(docs, step), "comments"), "comments")
         incoming = last_exported(loaded)
         table = "posts_comments_bronze"
         merged = incoming if not store.exists(table) else upsert_rows(
             store.read(table), incoming, ["id_oid"])
-        store.overwrite(table, merged, progress={"replay": step[1].isoformat()})
+        store.overwrite(table, merged, progress={"replay": step[1]})
 
 
 def replay_export_drops(spark: SparkSession, data_dir: str, drops_per_step: int | None = 1000) -> DataFrame:
