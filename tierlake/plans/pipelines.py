@@ -76,8 +76,12 @@ def last_loaded(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
-def ingest(store: TableStore, docs: DataFrame, entity: str, progress: dict | None = None) -> dict:
-    """Flatten, gate and load one batch of export rows; returns row counts."""
+def ingest(store: TableStore, docs: DataFrame, entity: str, progress: dict | None = None,
+           side_tables: dict[str, DataFrame] | None = None) -> dict:
+    """Flatten, gate and load one batch of export rows; returns row counts.
+
+    ``side_tables`` maps table names to rows that are appended in the same commit.
+    """
     loaded, rejected = raw.gate(raw.flatten_entity(docs, entity), entity)
     loaded = loaded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -92,6 +96,8 @@ def ingest(store: TableStore, docs: DataFrame, entity: str, progress: dict | Non
             changes[RAW_TABLES[entity]] = ("append", store.stage(RAW_TABLES[entity], loaded))
         q = quarantine_table(entity)
         changes[q] = ("append", store.stage(q, rejected))
+        for table, rows in (side_tables or {}).items():
+            changes[table] = ("append", store.stage(table, rows))
         store.commit(changes, progress)
     finally:
         loaded.unpersist()
