@@ -13,6 +13,10 @@ from tierlake.operators.quality import duplicate_keys as find_duplicate_keys
 from tierlake.operators.quality import null_counts as count_nulls
 from tierlake.plans import raw
 from tierlake.plans.bronze import BRONZE_SQL, Layers
+from tierlake.plans.member_reports import LIFETIME
+from tierlake.plans.pipelines import load_all
+from tierlake.plans.silver import comments_enriched, localized_posts, votes_enriched
+from tierlake.plans.tables import TableStore
 from tierlake.sources.documents import read_documents
 
 COMMENT_GATED_COLUMNS = ["id_oid", "created_at_date", "updated_at_date", "post_id_oid",
@@ -69,66 +73,54 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _metric(name: str, kind: str, source: DataFrame, refined: DataFrame) -> DataFrame:
-    """One invariant row from the single column ``_x`` of each side.
-
-    ``kind`` is 'distinct' (distinct non-NULL values), 'sum' (NULL as 0) or
-    'count_true'.  Both sides are stacked and reduced by one global aggregate.
+def _long(totals: DataFrame, value: str) -> DataFrame:
+    """One row per column of a one-row aggregate: ``metric`` and its value, NULL as 0."""
+    numbers = totals.select(*[F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(c) for c in totals.columns])
+    return numbers.unpivot([], numbers.columns, "metric", value)
+
+
+def document_totals(layers: Layers) -> DataFrame:
+    """Totals of the latest version of each document: ``metric`` and ``source_value``."""
+    weight = F.aggregate("votes", F.lit(0).cast("bigint"),
+                         lambda total, v: total + F.coalesce(v.getField("weight"), F.lit(0)))
+    return reduce(DataFrame.unionByName, [_long(t, "source_value") for t in (
+        layers.users.agg(F.countDistinct("id_oid").alias("users_ids"), F.sum(LIFETIME).alias("users_lifetime_cents")),
+        layers.post_versions.agg(F.countDistinct("id_oid").alias("posts_ids"),
+                                 F.count_if("multiple_votes").alias("posts_multiple_votes")),
+        layers.comments.agg(F.countDistinct("id_oid").alias("comments_ids"),
+                            F.sum(F.length("body")).alias("comments_body_chars")),
+        layers.ballots.agg(F.sum(F.array_size("votes")).alias("votes_entries"),
+                           F.sum(weight).alias("votes_weight")))])
+
+
+def refined_totals(store: TableStore) -> DataFrame:
+    """The same totals of the stored bronze tables and their silver views, as ``refined_value``."""
+    users, posts = store.read("users_bronze"), store.read("posts_bronze")
+    localized = localized_posts(posts, store.read("posts_translations_bronze"))
+    comments = comments_enriched(store.read("posts_comments_bronze"), posts, users)
+    votes = votes_enriched(store.read("votes_bronze"), localized, users)
+    return reduce(DataFrame.unionByName, [_long(t, "refined_value") for t in (
+        users.agg(F.countDistinct("id_oid").alias("users_ids"), F.sum(LIFETIME).alias("users_lifetime_cents")),
+        localized.select("id_oid", "multiple_votes").distinct().agg(
+            F.countDistinct("id_oid").alias("posts_ids"), F.count_if("multiple_votes").alias("posts_multiple_votes")),
+        comments.select("post_comments_id_oid", "body").distinct().agg(
+            F.countDistinct("post_comments_id_oid").alias("comments_ids"),
+            F.sum(F.length("body")).alias("comments_body_chars")),
+        votes.agg(F.count(F.lit(1)).alias("votes_entries"), F.sum("vote_weight").alias("votes_weight")))])
+
+
+def reconcile(layers: Layers, store: TableStore) -> DataFrame:
+    """Document totals against those of a store's refined tables, one row per invariant.
+
+    Each table is aggregated once per side.  Mismatches are reported, never raised.
     """
-    both = (source.select(F.lit(True).alias("_src"), "_x")
-            .unionByName(refined.select(F.lit(False).alias("_src"), "_x")))
-
-    def side(flag: bool):
-        x = F.when(F.col("_src") == F.lit(flag), F.col("_x"))
-        if kind == "distinct":
-            return F.countDistinct(x)
-        if kind == "count_true":
-            return F.count_if(F.coalesce(x, F.lit(False)))
-        return F.coalesce(F.sum(F.coalesce(x, F.lit(0))), F.lit(0))
-
-    agg = both.agg(side(True).cast("bigint").alias("source_value"),
-                   side(False).cast("bigint").alias("refined_value"))
-    return agg.select(F.lit(name).alias("metric"), "source_value", "refined_value",
-                      F.col("source_value").eqNullSafe(F.col("refined_value")).alias("equal"))
+    return document_totals(layers).join(refined_totals(store), "metric").select(
+        "metric", "source_value", "refined_value", (F.col("source_value") == F.col("refined_value")).alias("equal"))
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document totals against refined tables and silver views, one row per invariant.
-
-    The source side is the latest version of each document, as the refine jobs
-    choose it; the refined side is bronze and the silver views.  Each invariant is
-    one global aggregate over both sides stacked.  Mismatches are reported, never
-    raised.
-    """
-    layers = Layers(spark, data_dir)
-    users, posts, comments, ballots = (layers.users, layers.post_versions, layers.comments,
-                                       layers.ballots)
-    lp, ce, ve = layers.localized_posts("en"), layers.comments_enriched, layers.votes_enriched
-    ce_one = ce.select("post_comments_id_oid", "body").distinct()
-    lp_one = lp.select("id_oid", "multiple_votes").distinct()
-    ballot_weight = F.aggregate("votes", F.lit(0).cast("bigint"),
-                                lambda acc, v: acc + F.coalesce(v.getField("weight"), F.lit(0)))
-
-    def x(df: DataFrame, expr) -> DataFrame:
-        return df.select((F.col(expr) if isinstance(expr, str) else expr).alias("_x"))
-
-    lifetime = "patreon_status_lifetime_support_cents"
-    member_ids = read_documents(spark, data_dir, "users").select(
-        F.col("_id").getField("$oid").alias("_x"))
-    parts = [
-        _metric("users_ids", "distinct", member_ids, x(users, "id_oid")),
-        _metric("users_lifetime_cents", "sum", x(users, lifetime), x(users, lifetime)),
-        _metric("posts_ids", "distinct", x(posts, "id_oid"), x(lp, "id_oid")),
-        _metric("posts_multiple_votes", "count_true", x(posts, "multiple_votes"),
-                x(lp_one, "multiple_votes")),
-        _metric("comments_ids", "distinct", x(comments, "id_oid"), x(ce, "post_comments_id_oid")),
-        _metric("comments_body_chars", "sum", x(comments, F.length("body")),
-                x(ce_one, F.length("body"))),
-        _metric("votes_entries", "sum", x(ballots, F.coalesce(F.size("votes"), F.lit(0))),
-                x(ve, F.lit(1))),
-        _metric("votes_weight", "sum", x(ballots, ballot_weight), x(ve, "vote_weight")),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """Load all documents into bronze tables and compare these with the documents."""
+    return reconcile(Layers(spark, data_dir), load_all(spark, data_dir, "reconcile"))
 
 
 def stale_rows(flat: DataFrame) -> DataFrame:

@@ -244,6 +244,15 @@ def ingest_drop_by_drop(store: TableStore, docs: DataFrame, entity: str,
     return store
 
 
+def load_all(spark: SparkSession, data_dir: str, purpose: str) -> TableStore:
+    """A new store holding the raw and bronze tables of all documents of a folder."""
+    store = _fresh_store(spark, purpose)
+    for entity in raw.ENTITIES:
+        ingest(store, read_export(spark, data_dir, entity), entity)
+        refine(store, entity, on_key_violation="quarantine")
+    return store
+
+
 def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member export rows flattened through every level, all versions kept."""
     return _ingest_all(spark, data_dir, "users").read(RAW_TABLES["users"])

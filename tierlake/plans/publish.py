@@ -17,9 +17,8 @@ from tierlake.plans import country_reports as cty
 from tierlake.plans import member_reports as mem
 from tierlake.plans import pipelines as P
 from tierlake.plans import poll_reports as pol
-from tierlake.plans import raw
 from tierlake.plans.silver import comments_enriched, localized_posts, votes_enriched
-from tierlake.plans.tables import TableStore, new_run_dir
+from tierlake.plans.tables import TableStore
 
 COUNTS = ("n_users", "n_posts", "n_comments", "n_votes")
 
@@ -72,8 +71,4 @@ def publish_reports(store: TableStore, start="2020-01-01", end=None) -> DataFram
 
 def publish_report_tables(spark: SparkSession, data_dir: str, start="2020-01-01", end=None) -> DataFrame:
     """Load all documents into bronze tables once, then store every dashboard report."""
-    store = TableStore(spark, new_run_dir(spark, "reports"), create=True)
-    for entity in raw.ENTITIES:
-        P.ingest(store, P.read_export(spark, data_dir, entity), entity)
-        P.refine(store, entity, on_key_violation="quarantine")
-    return publish_reports(store, start, end)
+    return publish_reports(P.load_all(spark, data_dir, "reports"), start, end)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.columns import utc_month
 from tierlake.functions.replies import parse_reply_content
+from tierlake.plans.tables import TableStore, new_run_dir
 from tierlake.sources.documents import read_replies
 
 # Dollars per 1,000 tokens for prompt (input) and completion (output) tokens.
@@ -37,6 +38,14 @@ def invalid_replies_of(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("valid"))
 
 
+def store_choices(store: TableStore, replies: DataFrame) -> DataFrame:
+    """Parse replies once and store their choices, with the invalid ones in a side table."""
+    store.overwrite("reply_choices", parse_replies_of(replies))
+    choices = store.read("reply_choices")
+    store.overwrite("invalid_replies", invalid_replies_of(choices))
+    return choices
+
+
 def usage_cost_of(replies: DataFrame, input_rate: float = INPUT_RATE,
                   output_rate: float = OUTPUT_RATE, keep=()) -> DataFrame:
     """Dollar cost of each request from its token usage; NULL usage gives NULL cost."""
@@ -83,8 +92,11 @@ def latest_summary_of(replies: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored reply choice with its JSON content split into summary and keywords."""
-    return parse_replies_of(read_replies(spark, data_dir))
+    """Every stored reply choice with its JSON content split into summary and keywords.
+
+    The choices are stored as ``reply_choices`` and the invalid ones also as ``invalid_replies``.
+    """
+    return store_choices(TableStore(spark, new_run_dir(spark, "replies"), create=True), read_replies(spark, data_dir))
 
 
 def model_usage_cost(spark: SparkSession, data_dir: str, input_rate: float = INPUT_RATE,
