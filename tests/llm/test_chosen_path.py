@@ -57,6 +57,16 @@ def test_links_equal_all_pairs(spark):
     assert sorted(map(tuple, got)) == expected(docs)
 
 
+def test_pairs_in_split_buckets_are_found(spark):
+    rnd = random.Random(3)
+    docs = []
+    for i in range(700):  # pairs at a similarity of exactly 0.8: 40 of 50 n-grams
+        words = [str(rnd.randrange(10 ** 9)) for _ in range(49)]
+        docs += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:24], "x", *words[25:]]))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert similar_documents(frame, bucket_rows=1).where("n_links = 0").count() <= 2 * 2
+
+
 def test_one_document_of_each_group_stays(spark):
     words = " ".join(map(str, range(100)))
     docs = [(3, words, "a"), (1, words + " x", "b"), (2, words, None), (4, "other text", "c"), (4, "other text", "c"),

@@ -146,11 +146,21 @@ def _exact_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
 
 
 def runs_needed(similarity: float, levels: int, recall: float) -> int:
-    """Runs after which a pair at the threshold shares an end node with the given chance."""
-    meets = 1.0
-    for _ in range(levels):  # shared tokens followed at a node: Poisson with mean 1
-        meets = 1 - math.exp(-meets)
-    return math.ceil(math.log(1 - recall) / math.log(1 - meets))
+    """Runs after which a pair at the threshold shares an end node with the given chance.
+
+    The number of tokens that such a pair shares varies, so the chance is a mean over it.
+    """
+    follow, misses = 1 / (similarity * TOKENS), []
+    for shared in range(TOKENS + 1):
+        meets = 1.0
+        for _ in range(levels):
+            meets = 1 - (1 - follow * meets) ** shared
+        share = math.comb(TOKENS, shared) * similarity ** shared * (1 - similarity) ** (TOKENS - shared)
+        misses.append((share, 1 - meets))
+    runs = 1
+    while sum(share * miss ** runs for share, miss in misses) > 1 - recall:
+        runs += 1
+    return runs
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5,
@@ -171,8 +181,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     points = stored(embedded.where("tokens is not null").join(classes.select("id").distinct(), F.col("key") == F.col("id"))
                     .select("id", "tokens").dropDuplicates(["id"]), "points")
 
-    nodes = points.mapInArrow(lambda it: _paths(it, similarity, levels, runs_needed(similarity, levels, recall)),
-                              "node long, id long")
+    # Full buckets are split down to the deepest level, where fewer pairs still meet.
+    runs = runs_needed(similarity, max(levels, deepest), recall)
+    nodes = points.mapInArrow(lambda it: _paths(it, similarity, levels, runs), "node long, id long")
     buckets, depth = None, levels
     while True:
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
