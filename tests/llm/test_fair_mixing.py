@@ -2,20 +2,29 @@
 
 import random
 
-from tierlake.llm.fair_mixing import in_mixed_order, mix, mixed_documents, one_period, whole_shares
+from tierlake.llm.fair_mixing import in_mixed_order, mix, mixed_documents, schedule
 
 
-def test_deviation_stays_under_one_block():
+def test_deviation_from_the_given_weights_stays_small(spark):
     rnd = random.Random(5)
-    for _ in range(30):
-        shares = whole_shares({str(i): rnd.random() ** 3 + 1e-3 for i in range(rnd.randrange(1, 30))}, 200)
-        placed = one_period(shares)
-        owner = {t: s for s, at in placed.items() for t in at}
-        assert sorted(owner) == list(range(200)) and sum(shares.values()) == 200
-        had = dict.fromkeys(shares, 0)
-        for t in range(200):
-            had[owner[t]] += 1
-            assert all(abs(had[s] - shares[s] * (t + 1) / 200) < 1 for s in shares)
+    cases = [{"0": 0.5} | {str(i): 0.5 / 19 for i in range(1, 20)}]
+    cases += [{str(i): rnd.random() ** 3 + 1e-3 for i in range(rnd.randrange(2, 30))} for _ in range(3)]
+    for weights in cases:
+        total = sum(weights.values())
+        blocks = {s: int(6000 * w / total) + 1 for s, w in weights.items()}
+        rows = sorted(schedule(spark, blocks, weights, 200).collect(), key=lambda r: r.slot)
+        assert [r.slot for r in rows] == list(range(sum(blocks.values())))
+        had = dict.fromkeys(weights, 0)
+        for t, r in enumerate(rows[:5900]):
+            assert r._block == had[r._source]
+            had[r._source] += 1
+            # Blocks have half the rows that a source may be off by.
+            assert all(abs(had[s] - w / total * (t + 1)) < 2 for s, w in weights.items())
+
+
+def test_more_sources_than_slots_of_a_stretch(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "cast(id % 1500 as string) source")
+    assert mix(docs).select("slot", "place").distinct().count() == 3000
 
 
 def test_rows_follow_the_weights(spark):

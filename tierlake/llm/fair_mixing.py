@@ -5,41 +5,75 @@ at slot ``floor(j / w)`` and due at slot ``ceil((j + 1) / w)``; every slot goes
 block that is due first.  While all sources last, each has had its target share of the
 blocks at every moment, to within less than one block.
 
-Weights are whole numbers of slots in a fixed period, so the schedule repeats and only one
-period of it is worked out; all rows are placed by column expressions.
+The rule is applied twice.  First it deals out stretches of many slots, from the real weights
+over the whole length; then the slots inside each stretch, all stretches at the same time.  Each
+step is off by less than one block, so blocks have half the rows that a source may be off by.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
-def whole_shares(weights: Mapping[str, float], slots: int) -> dict[str, int]:
-    """Slots per source, at least one each, by largest remainder; they add up to ``slots``."""
-    if len(weights) > slots:
-        raise ValueError(f"{len(weights)} sources need a period of as many slots, not {slots}")
-    total = sum(weights.values())
-    ideal = {s: w / total * (slots - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in ideal.items()}
-    rest = sorted(ideal, key=lambda s: (int(ideal[s]) - ideal[s], s))
-    for s in rest[:slots - sum(shares.values())]:
-        shares[s] += 1
-    return shares
+def stretches(blocks: np.ndarray, weights: np.ndarray, slots: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """First slot of each stretch, with the blocks that each source had before and gets in it.
 
-
-def one_period(shares: Mapping[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks in a period, earliest deadline first."""
-    slots, placed = sum(shares.values()), {s: [] for s in shares}
-    for t in range(slots):
-        released = [s for s, a in shares.items() if len(placed[s]) < a and len(placed[s]) * slots // a <= t]
-        due = min(released, key=lambda s: (-(-(len(placed[s]) + 1) * slots // shares[s]), s))
-        placed[due].append(t)
-    return placed
+    A stretch has up to ``slots`` slots, and ends where a source runs out; the others then
+    share its slots by their weights.
+    """
+    ends = np.r_[0, np.unique(blocks / weights)]
+    at = np.array([np.minimum(blocks, weights * v).sum() for v in ends])
+    total = int(blocks.sum())
+    cuts = np.unique(np.r_[np.arange(0, total, slots), np.floor(at + 1e-6).astype(np.int64), total])
+    had, out = np.zeros(len(blocks), np.int64), []
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        ideal = np.minimum(blocks, weights * np.interp(end, at, ends))
+        now = np.maximum(np.floor(ideal + 1e-6).astype(np.int64), had)
+        released = (now < ideal - 1e-6) & (now < blocks)
+        order = np.lexsort(((now + 1) / weights, ~released, now >= blocks))
+        now[order[:end - now.sum()]] += 1
+        out.append((int(start), had, now - had))
+        had = now
+    return out
+
+
+def _dealt(parts: Column, length: Column) -> Column:
+    """Part and turn of each slot of a stretch, earliest deadline first."""
+    def step(state: Column, t: Column) -> Column:
+        def due(p: Column, i: Column) -> Column:
+            done = F.get(state["done"], i)
+            return F.when((done < p["share"]) & (F.floor(done * length / p["share"]) <= t),
+                          F.struct(F.ceil((done + 1) * length / p["share"]).alias("due"), i.alias("part"), done.alias("turn")))
+        first = F.array(F.array_min(F.transform(parts, due)))
+        return F.get(F.transform(first, lambda x: F.struct(
+            F.transform(state["done"], lambda d, j: d + F.when(j == x["part"], F.lit(1).cast("long")).otherwise(F.lit(0).cast("long"))).alias("done"),
+            F.array_append(state["out"], F.struct(x["part"].alias("part"), x["turn"].alias("turn"))).alias("out"))), F.lit(0))
+
+    start = F.struct(F.transform(parts, lambda p: F.lit(0).cast("long")).alias("done"),
+                     F.array().cast("array<struct<part: int, turn: bigint>>").alias("out"))
+    return F.aggregate(F.sequence(F.lit(0).cast("long"), length - 1), start, step, lambda s: s["out"])
+
+
+def schedule(spark: SparkSession, blocks: Mapping[str, int], weights: Mapping[str, float], slots: int) -> DataFrame:
+    """``_source``, ``_block`` and ``slot`` of every block."""
+    names = sorted(blocks)
+    total = sum(weights[s] for s in names) or 1.0
+    share = np.array([max(weights[s] / total, 1e-9) for s in names])
+    plan = [(start, names[i], int(had[i]), int(gets[i]))
+            for start, had, gets in stretches(np.array([blocks[s] for s in names]), share, slots) for i in np.flatnonzero(gets)]
+    table = pa.table(dict(zip(("start", "source", "had", "share"), map(list, zip(*plan)))))
+    parts = spark.createDataFrame(table).groupBy("start").agg(
+        F.sort_array(F.collect_list(F.struct("source", "had", "share"))).alias("parts"), F.sum("share").alias("length"))
+    dealt = parts.select("start", "parts", F.posexplode(_dealt(F.col("parts"), F.col("length"))).alias("t", "x"))
+    part = F.get("parts", F.col("x.part"))
+    return dealt.select(part["source"].alias("_source"), (part["had"] + F.col("x.turn")).alias("_block"),
+                        (F.col("start") + F.col("t")).alias("slot"))
 
 
 def mix(docs: DataFrame, source: str = "source", key: str = "doc_id",
@@ -50,20 +84,17 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id",
     Without ``weights``, a source's weight is its number of rows to the power ``smoothing``.
     Every row is placed once, in an order within its source that follows a hash of the key;
     sources that outlast the others fill the end.  A null source is the source ``''``.
-    There may be at most ``slots`` sources; a source missing in ``weights`` is an error.
+    ``slots`` is the length of a stretch; a source missing in ``weights`` is an error.
     """
     named = docs.withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit("")))
-    counts = {r[0]: r[1] for r in named.groupBy("_source").count().limit(slots + 1).collect()}
+    counts = {r[0]: r[1] for r in named.groupBy("_source").count().collect()}
     if not counts:
         return docs.withColumns({"slot": F.lit(None).cast("long"), "place": F.lit(None).cast("long")})
     if weights is not None and (missing := set(counts) - set(weights)):
         raise ValueError(f"no weight for {sorted(missing)}")
     target = {s: weights[s] if weights is not None else n ** smoothing for s, n in counts.items()}
-    shares = whole_shares(target, slots)
-    table = [{"_source": s, "_turn": j, "_at": t, "_share": shares[s]}
-             for s, at in one_period(shares).items() for j, t in enumerate(at)]
-    period = docs.sparkSession.range(1).select(F.inline(F.from_json(
-        F.lit(json.dumps(table)), "array<struct<_source: string, _turn: long, _at: long, _share: long>>")))
+    rows = max(1, block_rows // 2)
+    planned = schedule(docs.sparkSession, {s: -(-n // rows) for s, n in counts.items()}, target, slots)
 
     # Ranks within a source, also one that holds most rows: count in buckets of the hash
     # order, then number the rows of each bucket from where the ones before it end.
@@ -77,12 +108,8 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id",
     ranked = hashed.withColumn("_rank", F.row_number().over(inside) - 1).join(offsets, ["_source", "_bucket"])
     ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before"))
 
-    share = F.create_map(*[F.lit(x) for s, a in shares.items() for x in (s, a)])[F.col("_source")]
-    block = F.floor(F.col("_rank") / block_rows)
-    ranked = ranked.withColumns({"_cycle": F.floor(block / share), "_turn": block % share})
-    return ranked.join(F.broadcast(period.drop("_share")), ["_source", "_turn"]).select(
-        *docs.columns, (F.col("_cycle") * slots + F.col("_at")).alias("slot"),
-        (F.col("_rank") % block_rows).alias("place"))
+    return ranked.withColumn("_block", F.floor(F.col("_rank") / rows)).join(planned, ["_source", "_block"]).select(
+        *docs.columns, "slot", (F.col("_rank") % rows).alias("place"))
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
