@@ -46,6 +46,15 @@ def test_terms_that_reveal_an_entity(spark):
     assert got[7].terms == [] and got[7].clean_text == rows[7][1]
 
 
+def test_terms_that_go_with_addresses_used_once(spark):
+    far = "the common clerk will write about the item " * 5
+    rows = [(i, f"Kim {far} user{i}@made-up{i}.example") for i in range(6)]
+    rows += [(6, f"Quillon {far} 10.20.30.40")] + [(i, far) for i in range(7, 200)]
+    got = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all([s.match for s in got[i].terms] == ["Kim"] for i in range(6))
+    assert [s.match for s in got[6].terms] == ["Quillon"] and got[7].terms == []
+
+
 def test_whole_table(spark, odd_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     rows = personal_data(spark, odd_dir).collect()

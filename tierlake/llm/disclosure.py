@@ -1,12 +1,14 @@
 """Information-theoretic sanitising of personal data.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers.  The
-corpus then tells which other terms reveal them.  For an entity ``c`` and a term ``t`` near it,
+corpus then tells which other terms reveal them.  For an entity ``c`` and a term ``t`` of the
+same document,
 
     disclosure(c, t) = PMI(c, t) / IC(c),   PMI = log2 p(c, t) / (p(c) p(t)),   IC = -log2 p(c)
 
-is 1 when the term occurs only with the entity and about 0 when it says nothing.  In
-documents that hold the entity, terms over one limit are generalised and terms over a higher
+is 1 when the term occurs only with the entity and about 0 when it says nothing.  ``c`` is also
+each group of the entity: its kind, and its mail domain or number prefix.  So a name that goes
+with many addresses, each used once, is found too.  In documents that hold the entity, terms over one limit are generalised and terms over a higher
 one removed.  Everything is a column expression or a join.
 """
 
@@ -26,7 +28,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[1-9]|)"
-WORD = r"\p{L}[\p{L}\p{M}\p{N}]{3,}+"
+WORD = r"\p{L}[\p{L}\p{M}\p{N}]*+"
+#: Words that can reveal an entity: short ones only if written like a name, or in a script without capitals.
+TELLING = r"^(?:.{4,}|[\p{Lu}\p{Lt}\p{Lo}].+)$"
 
 
 def _digits(match: Column) -> Column:
@@ -79,38 +83,47 @@ def entities(text: Column) -> Column:
         .otherwise(none) for k, p in PATTERNS.items()])
 
 
-def disclosing_terms(docs: DataFrame, key: str, reach: int = 100, min_documents: int = 3,
-                     limit: float = 0.8) -> DataFrame:
+def groups_of(e: Column) -> Column:
+    """The entity itself, its mail domain or number prefix, and its kind."""
+    match, kind = F.lower(e["match"]), e["kind"]
+    wide = F.when(kind == "email", F.substring_index(match, "@", -1)) \
+        .when(kind == "ip", F.substring_index(match, ".", 3)) \
+        .when(kind == "card", F.substring(_digits(match), 1, 6)).otherwise(F.substring(_digits(match), 1, 4))
+    return F.array(F.concat_ws(":", kind, match), F.concat_ws(":", kind, F.lit("group"), wide), kind)
+
+
+def disclosing_terms(docs: DataFrame, key: str, limit: float = 0.8, prior: float = 0.5) -> DataFrame:
     """``key``, ``term``, ``disclosure`` of terms that reveal an entity of that document.
 
-    ``docs`` has ``key``, ``text`` and ``found`` (the entities).  Terms are words of four or
-    more characters within ``reach`` characters of an entity, in lower case; entity and term
-    must stand together in at least ``min_documents`` documents.
+    ``docs`` has ``key``, ``text`` and ``found`` (the entities).  Terms are words in lower case.
+    The chance of an entity given a term is smoothed: ``prior`` more documents with the term
+    hold the entity as often as all documents do.
     """
-    near = docs.where(F.size("found") > 0).select(F.col(key), "text", F.explode("found").alias("e"))
-    around = F.concat_ws("\n", F.substring("text", F.greatest(F.col("e.start") - reach, F.lit(0)) + 1,
-                                           F.least(F.col("e.start"), F.lit(reach))),
-                         F.substring("text", F.col("e.end") + 1, F.lit(reach)))
-    plain = around
+    plain = F.col("text")
     for pattern in PATTERNS.values():
         plain = F.regexp_replace(plain, pattern, "\n")
-    entity = F.concat_ws(":", "e.kind", F.lower("e.match")).alias("entity")
-    mentions = near.select(key, entity, F.lower(plain).alias("around"))
-    pairs = stored(mentions.select(
-        key, "entity", F.explode(F.regexp_extract_all("around", F.lit(WORD), F.lit(0))).alias("term")).distinct(),
-        "terms-near-entities")
-    together = stored(pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
-                      .where(F.col("both") >= min_documents), "repeated-pairs")
-    words = docs.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    with_term = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    with_entity = mentions.select(key, "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    n = docs.count()
-    content = F.log2(F.lit(float(max(n, 2))) / F.col("n_entity"))
-    mutual = F.log2(F.col("both") * F.lit(float(n)) / (F.col("n_entity") * F.col("n_term")))
-    scored = together.join(with_term, "term").join(with_entity, "entity") \
-        .withColumn("disclosure", F.when(content > 0, mutual / content).otherwise(0.0)) \
-        .where(F.col("disclosure") >= limit)
+    docs = docs.withColumn("_plain", F.when(F.size("found") > 0, plain).otherwise(F.col("text")))
+    holders = docs.where(F.size("found") > 0)
+    words = F.filter(F.regexp_extract_all("_plain", F.lit(WORD), F.lit(0)), lambda w: w.rlike(TELLING))
+    terms = stored(holders.select(key, F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term")).distinct(),
+                   "terms-with-entities")
+    mentions = stored(holders.select(key, F.explode(F.array_distinct(F.flatten(F.transform("found", groups_of))))
+                                     .alias("entity")).distinct(), "mentions")
+    # All that stand in one document only score alike, so they count as one.
+    sizes = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    mentions = mentions.join(sizes, "entity").select(
+        key, F.when(F.col("n_entity") > 1, F.col("entity")).otherwise("").alias("entity"), "n_entity").distinct()
+    pairs = terms.join(mentions, key)
+    together = pairs.groupBy("entity", "term", "n_entity").agg(F.count(F.lit(1)).alias("both")) \
+        .withColumn("both", F.when(F.col("entity") == "", 1).otherwise(F.col("both")))
+    with_term = docs.select(F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower("_plain"), F.lit(WORD), F.lit(0)))).alias("term")) \
+        .groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    share = F.col("n_entity") / F.lit(float(max(docs.count(), 1)))
+    given = (F.col("both") + prior * share) / (F.col("n_term") + prior)
+    scored = stored(together.join(with_term, "term")
+                    .withColumn("disclosure", F.when(share < 1, 1 - F.log2(given) / F.log2(share)).otherwise(0.0))
+                    .where(F.col("disclosure") >= limit).select("entity", "term", "disclosure"), "scored-terms")
     return pairs.join(scored, ["entity", "term"]).groupBy(key, "term").agg(F.max("disclosure").alias("disclosure"))
 
 
@@ -145,10 +158,9 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", generalis
         "revealing-terms")
 
     def places(column: str, kind: str) -> Column:
-        words = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}])(?:"), F.array_join(column, "|"),
-                         F.lit(r")(?![\p{L}\p{M}\p{N}])"))
         none = F.array().cast("array<struct<kind: string, start: int, end: int, match: string>>")
-        return F.when(F.size(column) > 0, spans_of(F.col("text"), words, kind)).otherwise(none)
+        return F.when(F.size(column) > 0, spans_of(
+            F.col("text"), F.lit(WORD), kind, lambda m: F.array_contains(column, F.lower(m)))).otherwise(none)
 
     marked = rows.join(lists, "_key", "left").select(
         "_key", "text", "found", F.concat(places("general", "term"), places("gone", "removed")).alias("terms"))
