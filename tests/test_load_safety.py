@@ -7,16 +7,16 @@ import pytest
 
 from tierlake.functions.replies import decode_content
 from tierlake.plans import maintenance, pipelines
-from tierlake.plans.tables import TableStore, new_run_dir
+from tierlake.plans.warehouse import Database, scratch_database
 from tierlake.plans.threads import thread_rows
 from tierlake.sources.documents import read_documents
 from tierlake.streaming.bronze_streams import stream_comments_to_bronze
 
 
 def test_failed_rebuild_leaves_the_old_tables(spark, sf_small, monkeypatch):
-    store = TableStore(spark, new_run_dir(spark, "refresh-test"), create=True)
-    pipelines.ingest(store, read_documents(spark, sf_small, "posts"), "posts")
-    before = sorted(map(tuple, maintenance.full_refresh_store(store).collect()))
+    db = scratch_database(spark, "test")
+    pipelines.ingest(db, read_documents(spark, sf_small, "posts"), "posts")
+    before = sorted(map(tuple, maintenance.rebuild_posts(db).collect()))
     assert before[0][0] == "posts_bronze" and before[0][1] == before[0][2] > 0
 
     def fail(*_):
@@ -24,8 +24,8 @@ def test_failed_rebuild_leaves_the_old_tables(spark, sf_small, monkeypatch):
 
     monkeypatch.setattr(pipelines.B, "check_posts", fail)
     with pytest.raises(ValueError, match="bad keys"):
-        maintenance.full_refresh_store(store)
-    assert TableStore(spark, store.root).read("posts_bronze").count() == before[0][1]
+        maintenance.rebuild_posts(db)
+    assert Database(spark, db.name).read("posts_bronze").count() == before[0][1]
 
 
 def test_stream_reads_a_table_of_many_files(spark, sf_small, scratch_dir):

@@ -1,4 +1,4 @@
-"""Load pipelines on a table store: gates, upserts, restarts and agreement with bronze."""
+"""Load pipelines on a table db: gates, upserts, restarts and agreement with bronze."""
 
 import datetime as dt
 
@@ -11,7 +11,7 @@ from tierlake.operators.upsert import reject_repeated_keys, upsert_rows
 from tierlake.plans import pipelines as P
 from tierlake.plans import raw
 from tierlake.plans.bronze import BRONZE_SQL, Layers
-from tierlake.plans.tables import TableStore
+from tierlake.plans.warehouse import Database, scratch_database
 
 
 def _same(a, b):
@@ -56,24 +56,24 @@ def test_ingest_gate_quarantines_conflicts(spark, scratch_dir):
     ]
     from tierlake.sources.documents import COMMENT_SCHEMA, with_exported_at
     docs = spark.createDataFrame(rows, with_exported_at(COMMENT_SCHEMA))
-    store = TableStore(spark, scratch_dir, create=True)
-    counts = P.ingest(store, docs, "comments")
+    db = scratch_database(spark, "test")
+    counts = P.ingest(db, docs, "comments")
     assert counts == {"loaded": 2, "quarantined": 3}
-    q = {(r.id_oid, r.reason) for r in store.read("comments_quarantine").collect()}
+    q = {(r.id_oid, r.reason) for r in db.read("comments_quarantine").collect()}
     assert q == {("b", raw.CONFLICT), ("c", raw.BAD_CREATED)}
-    reopened = TableStore(spark, scratch_dir)
+    reopened = Database(spark, db.name)
     assert reopened.read("posts_comments_raw").count() == 2
 
 
 def test_ballot_ingest_resumes_and_is_idempotent(spark, sf_small, scratch_dir):
     docs = P.read_export(spark, sf_small, "ballots")
-    full = TableStore(spark, f"{scratch_dir}/full", create=True)
+    full = scratch_database(spark, "test")
     P.ingest_drop_by_drop(full, docs, "ballots", drops_per_step=200)
     drops = P.export_drops(docs)
-    part = TableStore(spark, f"{scratch_dir}/part", create=True)
+    part = scratch_database(spark, "test")
     P.ingest_drop_by_drop(part, P.in_step(docs, (drops[0], drops[300])),
                           "ballots", drops_per_step=100)
-    resumed = TableStore(spark, f"{scratch_dir}/part")
+    resumed = Database(spark, part.name)
     P.ingest_drop_by_drop(resumed, docs, "ballots", drops_per_step=500)
     _same(full.read("votes_raw"), resumed.read("votes_raw"))
     P.ingest_drop_by_drop(resumed, docs, "ballots")
@@ -90,15 +90,14 @@ def test_failed_gate_writes_nothing(spark, scratch_dir):
     rows = [({"$oid": "v1"}, t, t, {"$oid": "p"}, {"$oid": "u"}, [{"index": 0, "weight": 1}], d1),
             ({"$oid": "v2"}, t, t, {"$oid": "p"}, {"$oid": "u"},
              [{"index": 1, "weight": 1}, {"index": 1, "weight": 5}], d1)]
-    store = TableStore(spark, scratch_dir, create=True)
-    P.ingest(store, spark.createDataFrame(rows, with_exported_at(BALLOT_SCHEMA)), "ballots")
-    before = dict(store.tables)
+    db = scratch_database(spark, "test")
+    P.ingest(db, spark.createDataFrame(rows, with_exported_at(BALLOT_SCHEMA)), "ballots")
     with pytest.raises(QualityError):
-        P.refine(store, "ballots")
-    assert store.tables == before
-    P.refine(store, "ballots", on_key_violation="quarantine")
-    assert [r.id_oid for r in store.read("votes_bronze").collect()] == ["v1"]
-    assert store.read("votes_bronze_quarantine").count() == 2
+        P.refine(db, "ballots")
+    assert not db.exists("votes_bronze")
+    P.refine(db, "ballots", on_key_violation="quarantine")
+    assert [r.id_oid for r in db.read("votes_bronze").collect()] == ["v1"]
+    assert db.read("votes_bronze_quarantine").count() == 2
 
 
 def test_upsert_rows_semantics(spark):

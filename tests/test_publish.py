@@ -7,23 +7,23 @@ from tierlake.plans import poll_reports as pol
 from tierlake.plans import publish
 from tierlake.plans.bronze import Layers
 from tierlake.plans.raw import ENTITIES
-from tierlake.plans.tables import TableStore
+from tierlake.plans.warehouse import scratch_database
 
 
 def test_stored_reports_equal_the_reports(spark, sf_small, scratch_dir):
-    store = TableStore(spark, scratch_dir, create=True)
+    db = scratch_database(spark, "test")
     for entity in ENTITIES:
-        P.ingest(store, P.read_export(spark, sf_small, entity), entity)
-        P.refine(store, entity, on_key_violation="quarantine")
-    publish.publish_reports(store)
-    got = {r.report: (r.n_rows, r.n_counted) for r in publish.publish_reports(store).collect()}
+        P.ingest(db, P.read_export(spark, sf_small, entity), entity)
+        P.refine(db, entity, on_key_violation="quarantine")
+    publish.publish_reports(db)
+    got = {r.report: (r.n_rows, r.n_counted) for r in publish.publish_reports(db).collect()}
     assert len(got) == 15 and got["support_histogram"][0] > 0 and got["user_totals"][0] == 1
     start = "2020-01-01"
     for name, report in {"post_catalog": act.post_catalog(spark, sf_small),
                          "monthly_votes": pol.monthly_votes(spark, sf_small, start),
                          "top_countries": cty.top_countries(spark, sf_small, start)}.items():
         rows = sorted(map(repr, report.collect()))
-        assert sorted(map(repr, store.read(name).collect())) == rows and got[name][0] == len(rows)
+        assert sorted(map(repr, db.read(name).collect())) == rows and got[name][0] == len(rows)
     # A choice counts once per current row of its voter, so the enriched choices are the measure.
     assert got["votes_per_post"][1] == Layers(spark, sf_small).votes_enriched.count()
     assert got["post_catalog"][1] is None

@@ -3,19 +3,19 @@
 from tierlake.plans import checks, replies
 from tierlake.plans.bronze import Layers
 from tierlake.plans.pipelines import load_all
-from tierlake.plans.tables import TableStore
+from tierlake.plans.warehouse import scratch_database
 
 
 def test_a_lost_row_of_each_entity_is_noticed(spark, sf_small):
-    layers, store = Layers(spark, sf_small), load_all(spark, sf_small, "reconcile-test")
-    whole = {r.metric: r for r in checks.reconcile(layers, store).collect()}
+    layers, db = Layers(spark, sf_small), load_all(spark, sf_small, "reconcile-test")
+    whole = {r.metric: r for r in checks.reconcile(layers, db).collect()}
     assert len(whole) == 8
     assert all(whole[m].equal for m in ("users_ids", "users_lifetime_cents", "comments_ids", "comments_body_chars"))
     for table in ("users_bronze", "posts_comments_bronze", "votes_bronze"):
-        rows = store.read(table)
+        rows = db.read(table)
         first = rows.agg({"id_oid": "min"}).first()[0]
-        store.overwrite(table, rows.filter(rows.id_oid != first))
-    after = {r.metric: r for r in checks.reconcile(layers, store).collect()}
+        db.replace({table: (rows.filter(rows.id_oid != first), ["id_oid"])})
+    after = {r.metric: r for r in checks.reconcile(layers, db).collect()}
     for metric in ("users_ids", "comments_ids", "votes_entries"):
         assert not after[metric].equal and after[metric].refined_value < whole[metric].refined_value
     assert all(after[m].source_value == whole[m].source_value for m in whole)
@@ -27,6 +27,6 @@ def test_invalid_replies_are_set_apart(spark, tmp_path):
               "index: bigint, message: struct<role: string, content: string>, finish_reason: string>>>")
     rows = [(r, "p", None, ([(0, ("assistant", text), "stop")],)) for r, text in
             {"good": '{"summary": "fine"}', "prose": "It went well."}.items()]
-    store = TableStore(spark, str(tmp_path), create=True)
-    assert replies.store_choices(store, spark.createDataFrame(rows, schema)).count() == 2
-    assert [r.request_id for r in store.read("invalid_replies").collect()] == ["prose"]
+    db = scratch_database(spark, "test")
+    assert replies.store_choices(db, spark.createDataFrame(rows, schema)).count() == 2
+    assert [r.request_id for r in db.read("invalid_replies").collect()] == ["prose"]

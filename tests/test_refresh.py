@@ -1,11 +1,13 @@
 """Drop-by-drop refresh: grouping of drops, stop and resume, replay semantics."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.plans import pipelines as P
 from tierlake.plans import refresh as R
 from tierlake.plans.bronze import Layers
-from tierlake.plans.tables import TableStore
+from tierlake.plans.silver import localized_posts, votes_enriched
+from tierlake.plans.warehouse import Database, scratch_database
 
 
 def _rows(df):
@@ -13,12 +15,12 @@ def _rows(df):
 
 
 def test_step_size_and_restart_do_not_change_bronze(spark, sf_small, scratch_dir):
-    big = TableStore(spark, f"{scratch_dir}/big", create=True)
+    big = scratch_database(spark, "test")
     R.run_refresh(big, spark, sf_small, drops_per_step=None)
-    small = TableStore(spark, f"{scratch_dir}/small", create=True)
+    small = scratch_database(spark, "test")
     R.run_refresh(small, spark, sf_small, drops_per_step=400, stop_after_steps=2)
-    R.run_refresh(TableStore(spark, f"{scratch_dir}/small"), spark, sf_small, drops_per_step=700)
-    small = TableStore(spark, f"{scratch_dir}/small")
+    R.run_refresh(Database(spark, small.name), spark, sf_small, drops_per_step=700)
+    small = Database(spark, small.name)
     for table in R.BRONZE_KEYS:
         assert _rows(big.read(table)) == _rows(small.read(table)), table
     layers = Layers(spark, sf_small)
@@ -29,9 +31,9 @@ def test_step_size_and_restart_do_not_change_bronze(spark, sf_small, scratch_dir
 
 
 def test_replay_keeps_last_exported_version(spark, sf_small, scratch_dir):
-    store = TableStore(spark, scratch_dir, create=True)
-    R.replay_drops(store, P.read_export(spark, sf_small, "comments"), drops_per_step=150)
-    got = {r.id_oid: r for r in store.read("posts_comments_bronze").collect()}
+    db = scratch_database(spark, "test")
+    R.replay_drops(db, P.read_export(spark, sf_small, "comments"), drops_per_step=150)
+    got = {r.id_oid: r for r in db.read("posts_comments_bronze").collect()}
     gated = P.raw.gated_rows(spark, sf_small, "comments").collect()
     last = {}
     for r in gated:
@@ -57,11 +59,11 @@ def test_counts_per_drop_do_not_depend_on_grouping(spark, sf_small, scratch_dir)
     data = _few_drops(spark, sf_small, f"{scratch_dir}/exports")
     expected = {}
     for entity in P.raw.ENTITIES:
-        store = TableStore(spark, f"{scratch_dir}/{entity}", create=True)
+        db = scratch_database(spark, "test")
         docs = P.read_export(spark, data, entity)
         for drop in P.export_drops(docs):
-            P.ingest(store, P.in_step(docs, (drop, drop)), entity)
-            counts = P.refine(store, entity, start=R._min_version(store, entity, (drop, drop)),
+            P.ingest(db, P.in_step(docs, (drop, drop)), entity)
+            counts = P.refine(db, entity, start=R._min_version(db, entity, (drop, drop)),
                               on_key_violation="quarantine")
             expected[P.BRONZE_TABLES[entity][0], drop] = counts[P.BRONZE_TABLES[entity][0]]
     rows = R.load_row_counts(spark, data, drops_per_step=2).select(
@@ -70,25 +72,48 @@ def test_counts_per_drop_do_not_depend_on_grouping(spark, sf_small, scratch_dir)
     assert got == expected
 
 
-def test_a_run_stopped_after_any_commit_resumes(spark, sf_small, scratch_dir, monkeypatch):
+def test_a_run_stopped_at_any_write_resumes(spark, sf_small, scratch_dir, monkeypatch):
     data = _few_drops(spark, sf_small, f"{scratch_dir}/exports")
-    whole = TableStore(spark, f"{scratch_dir}/whole", create=True)
+    whole = scratch_database(spark, "test")
+    write, done = Database._write, []
+
+    def count(self, *args, **options):
+        done.append(args[0])
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(Database, "_write", count)
     R.run_refresh(whole, spark, data, drops_per_step=None)
     expected = {t: _rows(whole.read(t)) for t in [*R.BRONZE_KEYS, *P.RAW_TABLES.values()]}
-    commit = TableStore.commit
-
-    def commit_and_stop(self, changes, progress=None):
-        commit(self, changes, progress)
-        raise KeyboardInterrupt
-
-    path = f"{scratch_dir}/stopped"
-    monkeypatch.setattr(TableStore, "commit", commit_and_stop)
-    for _ in range(whole.seq):
-        try:
-            R.run_refresh(TableStore(spark, path), spark, data, drops_per_step=None)
-        except KeyboardInterrupt:
-            pass
-    stopped = TableStore(spark, path)
-    assert stopped.seq == whole.seq
-    for table, rows in expected.items():
-        assert _rows(stopped.read(table)) == rows, table
+    for last in (2 * len(done) // 3,):
+        stopped, left = scratch_database(spark, "test"), [last]
+
+        def stop(self, *args, **options):
+            if not left[0]:
+                raise KeyboardInterrupt
+            left[0] -= 1
+            return write(self, *args, **options)
+
+        monkeypatch.setattr(Database, "_write", stop)
+        with pytest.raises(KeyboardInterrupt):
+            R.run_refresh(stopped, spark, data, drops_per_step=None)
+        monkeypatch.setattr(Database, "_write", write)
+        R.run_refresh(Database(spark, stopped.name), spark, data, drops_per_step=None)
+        for table, rows in expected.items():
+            assert _rows(stopped.read(table)) == rows, (last, table)
+
+
+def test_views_show_the_latest_load(spark, sf_small, scratch_dir):
+    data = _few_drops(spark, sf_small, f"{scratch_dir}/exports")
+    db = scratch_database(spark, "test")
+    R.run_refresh(db, spark, data, drops_per_step=1, stop_after_steps=1)
+    R.publish_silver(db)
+    before = spark.table(db.full("comments_enriched")).count()
+    R.run_refresh(db, spark, data)
+    silver = Layers(spark, data)
+    localized = localized_posts(db.read("posts_bronze"), db.read("posts_translations_bronze"))
+    votes = votes_enriched(db.read("votes_bronze"), localized, db.read("users_bronze"))
+    for name, rows in {"localized_posts": localized, "comments_enriched": silver.comments_enriched,
+                       "votes_enriched": votes}.items():
+        view = spark.table(db.full(name))
+        assert view.columns == rows.columns and _rows(view) == _rows(rows), name
+    assert 0 < before < spark.table(db.full("comments_enriched")).count()

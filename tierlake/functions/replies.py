@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,11 +50,14 @@ def decode_content(text):
     return True, summary, keywords
 
 
-@F.pandas_udf(REPLY_CONTENT)
-def parse_reply_content(texts: pd.Series) -> pd.DataFrame:
-    decoded = [decode_content(t) for t in texts]
-    return pd.DataFrame({
-        "valid": [d[0] for d in decoded],
-        "summary": [d[1] for d in decoded],
-        "keywords": [d[2] for d in decoded],
-    })
+def _decode_all(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([decode_content(t) for t in texts], columns=["valid", "summary", "keywords"])
+
+
+def parse_reply_content(text: Column) -> Column:
+    """Struct of ``valid``, ``summary`` and ``keywords`` of a reply text.
+
+    The UDF is made here and not kept in the module: once used it holds a session, and then
+    the module could no longer be shipped to Python workers.
+    """
+    return F.pandas_udf(_decode_all, REPLY_CONTENT)(text)

@@ -53,6 +53,22 @@ def split_choices(choices: DataFrame, within=()) -> tuple[DataFrame, DataFrame]:
             tagged.filter(F.col("reason").isNotNull()))
 
 
+def split_translations(translations: DataFrame, within=()) -> tuple[DataFrame, DataFrame]:
+    """Split exploded translations into (rows to load, refused rows with a ``reason``).
+
+    A translation needs a language and a readable date, and a post that has two of one
+    language does not say which one holds.  The post's other translations load.  ``within``
+    names columns that tell apart several versions of a post.
+    """
+    w = Window.partitionBy("id_oid", *within, "translations_language")
+    reason = (F.when(F.col("translations_language").isNull(), F.lit("missing_language"))
+              .when(F.col("translations_created_at_date").isNull(), F.lit("bad_created_at"))
+              .when(F.count(F.lit(1)).over(w) > 1, F.lit("repeated_language")))
+    tagged = translations.withColumn("reason", reason)
+    return (tagged.filter(F.col("reason").isNull()).drop("reason"),
+            tagged.filter(F.col("reason").isNotNull()))
+
+
 def explode_options(df: DataFrame, options_col: str = "translations_options") -> DataFrame:
     """One row per option with its 0-based ``index``.
 

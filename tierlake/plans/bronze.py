@@ -1,7 +1,6 @@
 """Bronze layer: the latest state of each document, built from gated raw rows.
 
-Each ``refine_*`` function is a pure DataFrame transformation of raw rows into
-the rows a refine run upserts.  ``Layers`` wires them to a data folder so that
+``Layers`` wires them to a data folder so that
 reports and silver views can be composed lazily; the write side lives in
 ``tierlake.plans.pipelines``.
 """
@@ -12,8 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.operators.children import explode_ballots, explode_translations, split_choices
-from tierlake.operators.quality import assert_no_nulls, assert_unique
+from tierlake.operators.children import (explode_ballots, explode_translations, split_choices,
+                                         split_translations)
+from tierlake.operators.quality import QualityError, assert_no_nulls, assert_unique
 from tierlake.operators.versions import latest_versions
 from tierlake.plans import raw
 
@@ -24,43 +24,27 @@ COMMENT_KEY = ["id_oid"]
 CHOICE_KEY = ["id_oid", "vote_index"]
 
 
-def refine_users_rows(raw_users: DataFrame, start=None, end=None) -> DataFrame:
-    """Latest member versions in the window; tied different rows all survive."""
-    return latest_versions(raw_users, start=start, end=end)
-
-
-def refine_posts_versions(raw_posts: DataFrame, start=None, end=None) -> DataFrame:
-    """Latest post versions in the window, translations still nested."""
-    return latest_versions(raw_posts, start=start, end=end)
-
-
 def post_parents(versions: DataFrame) -> DataFrame:
     """Parent rows of post versions: every column but ``translations``."""
     return versions.drop("translations")
 
 
 def post_translations(versions: DataFrame) -> DataFrame:
-    """Child rows of post versions: one per translation element."""
-    return explode_translations(versions)
-
-
-def refine_comments_rows(raw_comments: DataFrame, start=None, end=None) -> DataFrame:
-    """Latest comment versions in the window."""
-    return latest_versions(raw_comments, start=start, end=end)
+    """Child rows of post versions: one per translation with a language and a readable date."""
+    return split_translations(explode_translations(versions))[0]
 
 
-def refine_choices_rows(raw_ballots: DataFrame, start=None, end=None) -> DataFrame:
-    """Choices of the latest ballot versions, without repeated ones."""
-    return split_choices(explode_ballots(latest_versions(raw_ballots, start=start, end=end)))[0]
-
-
-def check_posts(parents: DataFrame, children: DataFrame) -> None:
+def check_posts(parents: DataFrame) -> None:
     """Key and date gates of a post refine run; raise before anything is written."""
     assert_no_nulls(parents, ["id_oid", "created_at_date", "updated_at_date"])
     assert_unique(parents, POST_KEY)
-    assert_no_nulls(children, ["id_oid", "translations_language",
-                               "translations_created_at_date"])
-    assert_unique(children, TRANSLATION_KEY)
+
+
+def check_refused(refused: DataFrame, table: str) -> None:
+    """Raise if any child row was refused."""
+    sample = refused.select("id_oid", "reason").limit(5).collect()
+    if sample:
+        raise QualityError(f"rows refused for {table}: {[tuple(r) for r in sample]}")
 
 
 def check_comments(rows: DataFrame) -> None:
@@ -68,11 +52,6 @@ def check_comments(rows: DataFrame) -> None:
     assert_unique(rows, COMMENT_KEY)
 
 
-def check_choices(rows: DataFrame) -> None:
-    assert_no_nulls(rows, CHOICE_KEY)
-    assert_unique(rows, CHOICE_KEY)
-
-
 def check_users(rows: DataFrame) -> None:
     assert_no_nulls(rows, ["id_oid"])
 
@@ -93,11 +72,11 @@ class Layers:
 
     @cached_property
     def users(self) -> DataFrame:
-        return refine_users_rows(self.gated("users"))
+        return latest_versions(self.gated("users"))
 
     @cached_property
     def post_versions(self) -> DataFrame:
-        return refine_posts_versions(self.gated("posts"))
+        return latest_versions(self.gated("posts"))
 
     @cached_property
     def posts(self) -> DataFrame:
@@ -109,7 +88,7 @@ class Layers:
 
     @cached_property
     def comments(self) -> DataFrame:
-        return refine_comments_rows(self.gated("comments"))
+        return latest_versions(self.gated("comments"))
 
     @cached_property
     def ballots(self) -> DataFrame:
@@ -191,7 +170,9 @@ translations_bronze AS (
   SELECT id_oid, t.language AS translations_language, t.title AS translations_title,
          t.description AS translations_description, t.options AS translations_options,
          {_sql_ts('t.created_at."$date"')} AS translations_created_at_date
-  FROM (SELECT id_oid, unnest(translations) AS t FROM post_versions)),
+  FROM (SELECT id_oid, unnest(translations) AS t FROM post_versions)
+  WHERE t.language IS NOT NULL AND translations_created_at_date IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY id_oid, t.language) = 1),
 comments_flat AS (
   SELECT _id."$oid" AS id_oid,
          {_sql_ts('created_at."$date"')} AS created_at_date,

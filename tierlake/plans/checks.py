@@ -16,7 +16,7 @@ from tierlake.plans.bronze import BRONZE_SQL, Layers
 from tierlake.plans.member_reports import LIFETIME
 from tierlake.plans.pipelines import load_all
 from tierlake.plans.silver import comments_enriched, localized_posts, votes_enriched
-from tierlake.plans.tables import TableStore
+from tierlake.plans.warehouse import Database
 from tierlake.sources.documents import read_documents
 
 COMMENT_GATED_COLUMNS = ["id_oid", "created_at_date", "updated_at_date", "post_id_oid",
@@ -93,12 +93,12 @@ def document_totals(layers: Layers) -> DataFrame:
                            F.sum(weight).alias("votes_weight")))])
 
 
-def refined_totals(store: TableStore) -> DataFrame:
+def refined_totals(db: Database) -> DataFrame:
     """The same totals of the stored bronze tables and their silver views, as ``refined_value``."""
-    users, posts = store.read("users_bronze"), store.read("posts_bronze")
-    localized = localized_posts(posts, store.read("posts_translations_bronze"))
-    comments = comments_enriched(store.read("posts_comments_bronze"), posts, users)
-    votes = votes_enriched(store.read("votes_bronze"), localized, users)
+    users, posts = db.read("users_bronze"), db.read("posts_bronze")
+    localized = localized_posts(posts, db.read("posts_translations_bronze"))
+    comments = comments_enriched(db.read("posts_comments_bronze"), posts, users)
+    votes = votes_enriched(db.read("votes_bronze"), localized, users)
     return reduce(DataFrame.unionByName, [_long(t, "refined_value") for t in (
         users.agg(F.countDistinct("id_oid").alias("users_ids"), F.sum(LIFETIME).alias("users_lifetime_cents")),
         localized.select("id_oid", "multiple_votes").distinct().agg(
@@ -109,12 +109,12 @@ def refined_totals(store: TableStore) -> DataFrame:
         votes.agg(F.count(F.lit(1)).alias("votes_entries"), F.sum("vote_weight").alias("votes_weight")))])
 
 
-def reconcile(layers: Layers, store: TableStore) -> DataFrame:
-    """Document totals against those of a store's refined tables, one row per invariant.
+def reconcile(layers: Layers, db: Database) -> DataFrame:
+    """Document totals against those of a database's refined tables, one row per invariant.
 
     Each table is aggregated once per side.  Mismatches are reported, never raised.
     """
-    return document_totals(layers).join(refined_totals(store), "metric").select(
+    return document_totals(layers).join(refined_totals(db), "metric").select(
         "metric", "source_value", "refined_value", (F.col("source_value") == F.col("refined_value")).alias("equal"))
 
 

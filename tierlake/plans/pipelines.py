@@ -1,11 +1,12 @@
 """Load pipelines: ingest export drops into raw tables and refine them into bronze.
 
-``ingest`` flattens and gates one batch of export rows and appends it to the raw
+``ingest`` flattens and gates one batch of export rows and adds it to the raw
 table (ballots are upserted instead, one row per ballot, the last loaded
-version); rejected rows go to a quarantine table in the same commit.
+version); rejected rows go to a quarantine table.
 ``refine`` picks the latest version of each document inside an update window
 from the raw history and upserts it into bronze, after the key gates pass; a
-failed gate writes nothing.  Both run on a ``TableStore``.
+failed gate writes nothing.  Both write ordinary tables of a ``Database``, and
+repeating one that was stopped gives the same tables.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.operators.children import explode_ballots, explode_translations, split_choices
-from tierlake.operators.upsert import upsert_rows
+from tierlake.operators.children import (explode_ballots, explode_translations, split_choices,
+                                         split_translations)
 from tierlake.operators.versions import VERSION, latest_versions, with_version
 from tierlake.plans import bronze as B
 from tierlake.plans import raw
-from tierlake.plans.tables import TableStore, new_run_dir
+from tierlake.plans.warehouse import Database, scratch_database
 from tierlake.sources.documents import DOCUMENT_SCHEMAS, table_path, with_exported_at
 
 RAW_TABLES = {"users": "users_raw", "posts": "posts_raw", "comments": "posts_comments_raw",
@@ -76,37 +77,37 @@ def last_loaded(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
-def ingest(store: TableStore, docs: DataFrame, entity: str, progress: dict | None = None,
+def load_name(entity: str, number: int) -> str:
+    return f"{entity}-{number:06d}"
+
+
+def ingest(db: Database, docs: DataFrame, entity: str, progress: dict | None = None,
            side_tables: dict[str, DataFrame] | None = None) -> dict:
     """Flatten, gate and load one batch of export rows; returns row counts.
 
-    ``side_tables`` maps table names to rows that are appended in the same commit.
+    ``side_tables`` maps table names to rows that belong to the same load.  Loads are
+    numbered; the number counts as used once ``progress`` is recorded, after all tables.
     """
+    mark = f"loads:{entity}"
+    number = (db.progress.get(mark) or 0) + 1
+    load = load_name(entity, number)
     loaded, rejected = raw.gate(raw.flatten_entity(docs, entity), entity)
     loaded = loaded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        changes = {}
+        counts = {"loaded": db.load(BALLOT_HISTORY if entity == "ballots" else RAW_TABLES[entity], loaded, load),
+                  "quarantined": db.load(quarantine_table(entity), rejected, load)}
         if entity == "ballots":
-            incoming = last_loaded(loaded)
-            current = store.read_or_empty(RAW_TABLES[entity], incoming.schema)
-            merged = upsert_rows(current, incoming, ["id_oid"])
-            changes[RAW_TABLES[entity]] = ("overwrite", store.stage(RAW_TABLES[entity], merged))
-            changes[BALLOT_HISTORY] = ("append", store.stage(BALLOT_HISTORY, loaded))
-        else:
-            changes[RAW_TABLES[entity]] = ("append", store.stage(RAW_TABLES[entity], loaded))
-        q = quarantine_table(entity)
-        changes[q] = ("append", store.stage(q, rejected))
+            db.upsert(RAW_TABLES[entity], last_loaded(loaded), ["id_oid"])
         for table, rows in (side_tables or {}).items():
-            changes[table] = ("append", store.stage(table, rows))
-        store.commit(changes, progress)
+            db.load(table, rows, load)
     finally:
         loaded.unpersist()
-    rows = changes.get(BALLOT_HISTORY, changes[RAW_TABLES[entity]])[1][1]
-    return {"loaded": rows, "quarantined": changes[quarantine_table(entity)][1][1]}
+    db.mark({mark: number} | (progress or {}))
+    return counts
 
 
-def raw_history(store: TableStore, entity: str) -> DataFrame:
-    return store.read(BALLOT_HISTORY if entity == "ballots" else RAW_TABLES[entity])
+def raw_history(db: Database, entity: str) -> DataFrame:
+    return db.read(BALLOT_HISTORY if entity == "ballots" else RAW_TABLES[entity])
 
 
 # --- refine ------------------------------------------------------------------------
@@ -126,21 +127,21 @@ def record_setting(rows: DataFrame) -> DataFrame:
     return v.filter(F.col("_prior").isNull() | (F.col(VERSION) > F.col("_prior"))).drop("_prior")
 
 
-def _children_rows(history: DataFrame, start, end, explode) -> DataFrame:
-    """Children of every record-setting version in the window, with its ``_version``."""
+def _children(history: DataFrame, latest: DataFrame, children: str, start, end, explode, split,
+              key) -> tuple[DataFrame, DataFrame]:
+    """(children to load, refused ones) of the latest or of all record-setting versions."""
+    if children == "latest":
+        return split(explode(latest, False))
     from tierlake.functions.columns import closed_range
     v = with_version(history)
     v = v.filter(closed_range(F.col(VERSION), start, end))
-    return explode(record_setting(v).drop("exported_at"))
-
+    good, refused = split(explode(record_setting(v).drop("exported_at"), True), [VERSION])
+    w = Window.partitionBy(*key).orderBy(F.col(VERSION).desc())
+    newest = good.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", VERSION)
+    return newest, refused.drop(VERSION)
 
-def _newest_children(kids: DataFrame, child_key) -> DataFrame:
-    w = Window.partitionBy(*child_key).orderBy(F.col(VERSION).desc())
-    return kids.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1) \
-        .drop("_r", VERSION)
 
-
-def refine(store: TableStore, entity: str, start=None, end=None, children: str = "latest",
+def refine(db: Database, entity: str, start=None, end=None, children: str = "latest",
            progress: dict | None = None, on_key_violation: str = "fail",
            replace: bool = False) -> dict:
     """Upsert the latest version per document in ``[start, end]`` into bronze.
@@ -148,109 +149,87 @@ def refine(store: TableStore, entity: str, start=None, end=None, children: str =
     ``children`` = 'latest' explodes the latest versions only (one run over all
     rows); 'record_setting' also keeps children of versions superseded within the
     same batch of drops, as drop-by-drop loading would.  Gates run on the incoming
-    rows before anything is written; all tables of the entity commit together.
-    With ``on_key_violation='quarantine'`` the choices that ``split_choices`` refuses
-    go to ``votes_bronze_quarantine``, which holds those of the last run that refused
-    any of a ballot; otherwise they fail the run.  ``replace`` leaves out
-    what the bronze tables held before.
+    rows before anything is written.  With ``on_key_violation='quarantine'`` the
+    translations and choices that ``split_translations`` and ``split_choices`` refuse
+    go to ``<table>_quarantine``, which holds those of the last run that refused any of
+    a document; otherwise they fail the run.  ``replace`` leaves out what the bronze
+    tables held before; the old tables stay until the new ones are written.
     """
-    history = raw_history(store, entity)
-    counts = {}
-    extra = {}
-    incoming_frames = []
+    history = raw_history(db, entity)
+    latest = latest_versions(history, start=start, end=end).persist(StorageLevel.MEMORY_AND_DISK)
+    kept, refused = [latest], None
     try:
         if entity == "users":
-            rows = B.refine_users_rows(history, start, end).persist(StorageLevel.MEMORY_AND_DISK)
-            incoming_frames.append(rows)
-            B.check_users(rows)
-            plan = {"users_bronze": (rows, B.USER_KEY)}
-        elif entity == "posts":
-            versions = B.refine_posts_versions(history, start, end).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            incoming_frames.append(versions)
-            parents = B.post_parents(versions)
-            kids = (B.post_translations(versions) if children == "latest" else
-                    _newest_children(_children_rows(
-                        history, start, end, lambda v: explode_translations(v, ("id_oid", VERSION))),
-                        B.TRANSLATION_KEY))
-            B.check_posts(parents, kids)
-            plan = {"posts_bronze": (parents, B.POST_KEY),
-                    "posts_translations_bronze": (kids, B.TRANSLATION_KEY)}
+            B.check_users(latest)
+            plan = {"users_bronze": (latest, B.USER_KEY)}
         elif entity == "comments":
-            rows = B.refine_comments_rows(history, start, end).persist(StorageLevel.MEMORY_AND_DISK)
-            incoming_frames.append(rows)
-            B.check_comments(rows)
-            plan = {"posts_comments_bronze": (rows, B.COMMENT_KEY)}
+            B.check_comments(latest)
+            plan = {"posts_comments_bronze": (latest, B.COMMENT_KEY)}
         else:
-            if children == "latest":
-                rows = explode_ballots(latest_versions(history, start=start, end=end))
-                good, refused = split_choices(rows)
+            if entity == "posts":
+                table, key, split = "posts_translations_bronze", B.TRANSLATION_KEY, split_translations
+                explode = lambda v, versions: explode_translations(v, ("id_oid", VERSION) if versions else ("id_oid",))
             else:
-                rows = _children_rows(history, start, end, explode_ballots)
-                good, refused = split_choices(rows, [VERSION])
-                good, refused = _newest_children(good, B.CHOICE_KEY), refused.drop(VERSION)
-            if on_key_violation == "quarantine":
-                rows = good
-                table = "votes_bronze_quarantine"
-                extra[table] = upsert_rows(store.read_or_empty(table, refused.schema), refused, ["id_oid"])
-            rows = rows.drop(VERSION).persist(StorageLevel.MEMORY_AND_DISK)
-            incoming_frames.append(rows)
-            B.check_choices(rows)
-            plan = {"votes_bronze": (rows, B.CHOICE_KEY)}
-        changes = {}
-        for table, (rows, key) in plan.items():
-            current = store.spark.createDataFrame([], rows.schema) if replace else \
-                store.read_or_empty(table, rows.schema)
-            merged = upsert_rows(current, rows, key)
-            staged = store.stage(table, merged)
-            changes[table] = ("overwrite", staged)
-            counts[table] = rows.count()
-        for table, rows in extra.items():
-            changes[table] = ("overwrite", store.stage(table, rows))
-        store.commit(changes, progress)
+                table, key, split = "votes_bronze", B.CHOICE_KEY, split_choices
+                explode = lambda v, versions: explode_ballots(v)
+            rows, refused = (x.persist(StorageLevel.MEMORY_AND_DISK) for x in _children(
+                history, latest, children, start, end, explode, split, key))
+            kept += [rows, refused]
+            if entity == "posts":
+                B.check_posts(B.post_parents(latest))
+            if on_key_violation != "quarantine":
+                B.check_refused(refused, table)
+            plan = {"posts_bronze": (B.post_parents(latest), B.POST_KEY)} if entity == "posts" else {}
+            plan[table] = (rows, key)
+        if replace:
+            counts = db.replace(plan)
+        else:
+            counts = {}
+            for name, (incoming, key) in plan.items():
+                db.upsert(name, incoming, key)
+                counts[name] = incoming.count()
+        if refused is not None:
+            db.upsert(f"{table}_quarantine", refused, ["id_oid"])
     finally:
-        for f in incoming_frames:
+        for f in kept:
             f.unpersist()
+    db.mark(progress or {})
     return counts
 
 
 # --- jobs over a data folder --------------------------------------------------------
 
-def _fresh_store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, purpose), create=True)
-
-
-def _ingest_all(spark, data_dir, entity, store=None) -> TableStore:
-    store = store or _fresh_store(spark, f"ingest-{entity}")
+def _ingest_all(spark, data_dir, entity, db=None) -> Database:
+    db = db or scratch_database(spark, f"ingest-{entity}")
     if entity == "ballots":
-        ingest_drop_by_drop(store, read_export(spark, data_dir, entity), entity, None)
+        ingest_drop_by_drop(db, read_export(spark, data_dir, entity), entity, None)
     else:
-        ingest(store, read_export(spark, data_dir, entity), entity)
-    return store
+        ingest(db, read_export(spark, data_dir, entity), entity)
+    return db
 
 
-def ingest_drop_by_drop(store: TableStore, docs: DataFrame, entity: str,
-                        drops_per_step: int | None = 366) -> TableStore:
+def ingest_drop_by_drop(db: Database, docs: DataFrame, entity: str,
+                        drops_per_step: int | None = 366) -> Database:
     """Load export drops in arrival order, resuming after the last finished drop.
 
     Drops are taken ``drops_per_step`` at a time; within a step the latest drop of
     each ballot wins, which gives the same table as one upsert per drop.
     """
     key = f"ingest:{entity}"
-    done = store.progress.get(key)
+    done = db.progress.get(key)
     pending = after_drop(docs, done)
     for step in drop_steps(export_drops(pending), drops_per_step):
-        ingest(store, in_step(pending, step), entity, progress={key: step[1]})
-    return store
+        ingest(db, in_step(pending, step), entity, progress={key: step[1]})
+    return db
 
 
-def load_all(spark: SparkSession, data_dir: str, purpose: str) -> TableStore:
-    """A new store holding the raw and bronze tables of all documents of a folder."""
-    store = _fresh_store(spark, purpose)
+def load_all(spark: SparkSession, data_dir: str, purpose: str) -> Database:
+    """A new db holding the raw and bronze tables of all documents of a folder."""
+    db = scratch_database(spark, purpose)
     for entity in raw.ENTITIES:
-        ingest(store, read_export(spark, data_dir, entity), entity)
-        refine(store, entity, on_key_violation="quarantine")
-    return store
+        ingest(db, read_export(spark, data_dir, entity), entity)
+        refine(db, entity, on_key_violation="quarantine")
+    return db
 
 
 def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,10 +252,10 @@ def ingest_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_all(spark, data_dir, "ballots").read(RAW_TABLES["ballots"])
 
 
-def _refined(spark, data_dir, entity, start=None, end=None) -> TableStore:
-    store = _ingest_all(spark, data_dir, entity, _fresh_store(spark, f"refine-{entity}"))
-    refine(store, entity, start, end, on_key_violation="quarantine")
-    return store
+def _refined(spark, data_dir, entity, start=None, end=None) -> Database:
+    db = _ingest_all(spark, data_dir, entity, scratch_database(spark, f"refine-{entity}"))
+    refine(db, entity, start, end, on_key_violation="quarantine")
+    return db
 
 
 def refine_users(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:

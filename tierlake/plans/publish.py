@@ -18,20 +18,20 @@ from tierlake.plans import member_reports as mem
 from tierlake.plans import pipelines as P
 from tierlake.plans import poll_reports as pol
 from tierlake.plans.silver import comments_enriched, localized_posts, votes_enriched
-from tierlake.plans.tables import TableStore
+from tierlake.plans.warehouse import Database
 
 COUNTS = ("n_users", "n_posts", "n_comments", "n_votes")
 
 
-def reports_of(store: TableStore, start="2020-01-01", end=None) -> dict[str, DataFrame]:
-    """Every dashboard report over the bronze tables of ``store``, by name.
+def reports_of(db: Database, start="2020-01-01", end=None) -> dict[str, DataFrame]:
+    """Every dashboard report over the bronze tables of ``db``, by name.
 
     ``start`` and ``end`` bound the reports that look at a time window.
     """
-    users, posts, comments = (store.read(t) for t in ("users_bronze", "posts_bronze", "posts_comments_bronze"))
-    localized = localized_posts(posts, store.read("posts_translations_bronze"))
+    users, posts, comments = (db.read(t) for t in ("users_bronze", "posts_bronze", "posts_comments_bronze"))
+    localized = localized_posts(posts, db.read("posts_translations_bronze"))
     written = comments_enriched(comments, posts, users)
-    votes = votes_enriched(store.read("votes_bronze"), localized, users)
+    votes = votes_enriched(db.read("votes_bronze"), localized, users)
     support = mem.support_of(users)
     activity = act.monthly_activity_of(posts, comments)
     return {
@@ -53,22 +53,22 @@ def reports_of(store: TableStore, start="2020-01-01", end=None) -> dict[str, Dat
     }
 
 
-def publish_reports(store: TableStore, start="2020-01-01", end=None) -> DataFrame:
+def publish_reports(db: Database, start="2020-01-01", end=None) -> DataFrame:
     """Store each report as a table, replacing an earlier one, and say what it holds.
 
     One row per report: ``n_rows``, and ``n_counted``, the sum of its count of users,
     posts, comments or votes (the first of them that it has; NULL without one).
     """
     summaries = []
-    for name, report in reports_of(store, start, end).items():
-        store.overwrite(name, report)
+    for name, report in reports_of(db, start, end).items():
+        db.replace({name: (report, None)})
         counted = next((c for c in COUNTS if c in report.columns), None)
         total = F.sum(counted).cast("double") if counted else F.lit(None).cast("double")
-        summaries.append(store.read(name).agg(F.count(F.lit(1)).alias("n_rows"), total.alias("n_counted"))
+        summaries.append(db.read(name).agg(F.count(F.lit(1)).alias("n_rows"), total.alias("n_counted"))
                          .select(F.lit(name).alias("report"), "n_rows", "n_counted"))
     return reduce(DataFrame.unionByName, summaries)
 
 
 def publish_report_tables(spark: SparkSession, data_dir: str, start="2020-01-01", end=None) -> DataFrame:
-    """Load all documents into bronze tables once, then store every dashboard report."""
+    """Load all documents into bronze tables once, then db every dashboard report."""
     return publish_reports(P.load_all(spark, data_dir, "reports"), start, end)

@@ -5,8 +5,8 @@ drops does not change the result: raw tables are appends (ballots keep the last
 loaded version), bronze keeps the greatest version time, and children (post
 translations, ballot choices) are taken from every version that was the newest
 when its drop arrived, exactly as single-drop steps would have written them.
-Ingesting and refining each commit with a progress mark of their own, so a run
-stopped anywhere resumes with the work it had not committed and loads no drop twice.
+Ingesting and refining each end with a progress mark of their own, so a run
+stopped anywhere resumes with the work it had not finished and loads no drop twice.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.operators.children import explode_ballots, split_choices
-from tierlake.operators.upsert import upsert_rows
 from tierlake.operators.versions import VERSION, with_version
 from tierlake.plans import bronze as B
 from tierlake.plans import pipelines as P
 from tierlake.plans import raw
 from tierlake.plans.maintenance import table_counts
-from tierlake.plans.tables import TableStore, new_run_dir
+from tierlake.plans.silver import SILVER_VIEWS
+from tierlake.plans.warehouse import Database, new_run_dir, scratch_database
 
 LOAD_COUNTS = "load_counts"
 BRONZE_KEYS = {"users_bronze": B.USER_KEY, "posts_bronze": B.POST_KEY,
@@ -35,39 +35,39 @@ COUNTED_TABLES = ["users_raw", "posts_raw", "posts_comments_raw", "users_bronze"
                   "posts_comments_bronze", "votes_bronze"]
 
 
-def _min_version(store: TableStore, entity: str, step: tuple):
-    hist = P.in_step(P.raw_history(store, entity), step)
+def _min_version(db: Database, entity: str, step: tuple):
+    hist = P.in_step(P.raw_history(db, entity), step)
     first = with_version(hist).agg(F.unix_micros(F.min(VERSION))).first()[0]
     return None if first is None else F.timestamp_micros(F.lit(first))
 
 
-def run_refresh(store: TableStore, spark: SparkSession, data_dir: str,
+def run_refresh(db: Database, spark: SparkSession, data_dir: str,
                 drops_per_step: int | None = 366, stop_after_steps: int | None = None) -> None:
     """Load every pending export drop of all four entities into raw and bronze."""
     docs = {e: P.read_export(spark, data_dir, e) for e in raw.ENTITIES}
-    refined = [store.progress.get(f"refined:{e}") for e in raw.ENTITIES]
+    refined = [db.progress.get(f"refined:{e}") for e in raw.ENTITIES]
     done = None if None in refined else min(refined)
     drops = sorted(set().union(*[P.export_drops(P.after_drop(d, done)) for d in docs.values()]))
     for i, step in enumerate(P.drop_steps(drops, drops_per_step)):
         if stop_after_steps is not None and i >= stop_after_steps:
             return
         for entity in raw.ENTITIES:
-            _load_step(store, docs[entity], entity, step)
+            _load_step(db, docs[entity], entity, step)
 
 
-def _load_step(store: TableStore, docs: DataFrame, entity: str, step: tuple) -> None:
-    """Ingest, then refine one step of drops; each commits together with its own mark."""
+def _load_step(db: Database, docs: DataFrame, entity: str, step: tuple) -> None:
+    """Ingest, then refine one step of drops; each ends with its own mark."""
     ingested, refined = f"ingested:{entity}", f"refined:{entity}"
-    loaded = store.progress.get(ingested)
+    loaded = db.progress.get(ingested)
     if loaded is None or loaded < step[1]:
-        P.ingest(store, P.after_drop(P.in_step(docs, step), loaded), entity, {ingested: step[1]})
-    if store.progress.get(refined) is not None and store.progress[refined] >= step[1]:
+        P.ingest(db, P.after_drop(P.in_step(docs, step), loaded), entity, {ingested: step[1]})
+    if db.progress.get(refined) is not None and db.progress[refined] >= step[1]:
         return
-    start = _min_version(store, entity, step)
-    if start is None and all(store.exists(t) for t in P.BRONZE_TABLES[entity]):
-        store.mark({refined: step[1]})
+    start = _min_version(db, entity, step)
+    if start is None and all(db.exists(t) for t in P.BRONZE_TABLES[entity]):
+        db.mark({refined: step[1]})
     else:
-        P.refine(store, entity, start=start, children="record_setting",
+        P.refine(db, entity, start=start, children="record_setting",
                  progress={refined: step[1]}, on_key_violation="quarantine")
 
 
@@ -127,36 +127,31 @@ def _choices_per_version(ballots: DataFrame) -> DataFrame:
         .fillna(0, ["n"])
 
 
-def record_load_counts(store: TableStore) -> None:
+def record_load_counts(db: Database) -> None:
     """Write the side table of rows that each drop appended to raw and upserted to bronze."""
     parts = []
     for entity in raw.ENTITIES:
-        history = P.raw_history(store, entity)
+        history = P.raw_history(db, entity)
         if entity != "ballots":
             appended = history.groupBy(F.col("exported_at").alias("drop")).agg(F.count(F.lit(1)).alias("n_rows"))
             parts.append(appended.withColumn("table_name", F.lit(P.RAW_TABLES[entity])))
         upserted = upserted_rows(history, _choices_per_version if entity == "ballots" else None)
         parts.append(upserted.withColumn("table_name", F.lit(P.BRONZE_TABLES[entity][0])))
-    store.overwrite(LOAD_COUNTS, reduce(DataFrame.unionByName, parts).select("table_name", "drop", "n_rows"))
+    db.replace({LOAD_COUNTS: (reduce(DataFrame.unionByName, parts).select("table_name", "drop", "n_rows"), None)})
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, drops_per_step: int | None = 1000) -> DataFrame:
     """Load all drops into raw and bronze and report rows and keys of each bronze table."""
-    store = TableStore(spark, new_run_dir(spark, "refresh"), create=True)
-    run_refresh(store, spark, data_dir, drops_per_step)
-    publish_silver(store)
-    return table_counts(store, BRONZE_KEYS)
+    db = scratch_database(spark, "refresh")
+    run_refresh(db, spark, data_dir, drops_per_step)
+    publish_silver(db)
+    return table_counts(db, BRONZE_KEYS)
 
 
-def publish_silver(store: TableStore) -> None:
-    """Register the silver views over the store's current bronze tables."""
-    from tierlake.plans.silver import comments_enriched, localized_posts, publish_view, votes_enriched
-    posts, users = store.read("posts_bronze"), store.read("users_bronze")
-    lp = localized_posts(posts, store.read("posts_translations_bronze"))
-    publish_view(lp, "localized_posts")
-    publish_view(comments_enriched(store.read("posts_comments_bronze"), posts, users),
-                 "comments_enriched")
-    publish_view(votes_enriched(store.read("votes_bronze"), lp, users), "votes_enriched")
+def publish_silver(db: Database) -> None:
+    """Create the silver views in the database; they always show the rows of the latest load."""
+    for name, text in SILVER_VIEWS.items():
+        db.spark.sql(f"CREATE OR REPLACE VIEW {db.full(name)} AS {text.format(db=f'`{db.name}`')}")
 
 
 def load_row_counts(spark: SparkSession, data_dir: str, drops_per_step: int | None = 1000) -> DataFrame:
@@ -164,10 +159,10 @@ def load_row_counts(spark: SparkSession, data_dir: str, drops_per_step: int | No
 
     The counts are those of loading every drop on its own, whatever ``drops_per_step`` is.
     """
-    store = TableStore(spark, new_run_dir(spark, "refresh"), create=True)
-    run_refresh(store, spark, data_dir, drops_per_step)
-    record_load_counts(store)
-    counts = store.read(LOAD_COUNTS)
+    db = scratch_database(spark, "refresh")
+    run_refresh(db, spark, data_dir, drops_per_step)
+    record_load_counts(db)
+    counts = db.read(LOAD_COUNTS)
     docs = [P.read_export(spark, data_dir, e).select(F.col("exported_at").alias("drop"))
             for e in raw.ENTITIES]
     grid = reduce(DataFrame.unionByName, docs).distinct().select(
@@ -187,22 +182,20 @@ def last_exported(rows: DataFrame) -> DataFrame:
         .drop("_r", VERSION, "exported_at").distinct()
 
 
-def replay_drops(store: TableStore, docs: DataFrame, drops_per_step: int | None = 366) -> None:
+def replay_drops(db: Database, docs: DataFrame, drops_per_step: int | None = 366) -> None:
     """Upsert comment drops in arrival order; an incoming row replaces even a newer one."""
-    done = store.progress.get("replay")
+    done = db.progress.get("replay")
     for step in P.drop_steps(P.export_drops(docs), drops_per_step):
         if done is not None and step[1] <= done:
             continue
         loaded, _ = raw.gate(raw.flatten_entity(P.in_step(docs, step), "comments"), "comments")
         incoming = last_exported(loaded)
-        table = "posts_comments_bronze"
-        merged = incoming if not store.exists(table) else upsert_rows(
-            store.read(table), incoming, ["id_oid"])
-        store.overwrite(table, merged, progress={"replay": step[1]})
+        db.upsert("posts_comments_bronze", incoming, ["id_oid"])
+        db.mark({"replay": step[1]})
 
 
 def replay_export_drops(spark: SparkSession, data_dir: str, drops_per_step: int | None = 1000) -> DataFrame:
     """Bronze comments rebuilt by replaying drops, the last exported version winning."""
-    store = TableStore(spark, new_run_dir(spark, "replay"), create=True)
-    replay_drops(store, P.read_export(spark, data_dir, "comments"), drops_per_step)
-    return store.read("posts_comments_bronze")
+    db = scratch_database(spark, "replay")
+    replay_drops(db, P.read_export(spark, data_dir, "comments"), drops_per_step)
+    return db.read("posts_comments_bronze")

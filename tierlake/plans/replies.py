@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.columns import utc_month
 from tierlake.functions.replies import parse_reply_content
-from tierlake.plans.tables import TableStore, new_run_dir
+from tierlake.plans.warehouse import Database, new_run_dir, scratch_database
 from tierlake.sources.documents import read_replies
 
 # Dollars per 1,000 tokens for prompt (input) and completion (output) tokens.
@@ -38,11 +38,11 @@ def invalid_replies_of(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("valid"))
 
 
-def store_choices(store: TableStore, replies: DataFrame) -> DataFrame:
+def store_choices(db: Database, replies: DataFrame) -> DataFrame:
     """Parse replies once and store their choices, with the invalid ones in a side table."""
-    store.overwrite("reply_choices", parse_replies_of(replies))
-    choices = store.read("reply_choices")
-    store.overwrite("invalid_replies", invalid_replies_of(choices))
+    db.replace({"reply_choices": (parse_replies_of(replies), None)})
+    choices = db.read("reply_choices")
+    db.replace({"invalid_replies": (invalid_replies_of(choices), None)})
     return choices
 
 
@@ -96,7 +96,7 @@ def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The choices are stored as ``reply_choices`` and the invalid ones also as ``invalid_replies``.
     """
-    return store_choices(TableStore(spark, new_run_dir(spark, "replies"), create=True), read_replies(spark, data_dir))
+    return store_choices(scratch_database(spark, "replies"), read_replies(spark, data_dir))
 
 
 def model_usage_cost(spark: SparkSession, data_dir: str, input_rate: float = INPUT_RATE,

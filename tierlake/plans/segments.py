@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierlake.plans.activity_reports import user_activity_summary
 from tierlake.plans.bronze import Layers
 from tierlake.plans.member_reports import support_of
-from tierlake.plans.tables import new_run_dir
+from tierlake.plans.warehouse import new_run_dir
 
 MEASURES = ("campaign_support", "lifetime_support", "n_comments", "n_ballots")
 

@@ -77,3 +77,29 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view named ``name`` and return it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+_USER_COLUMNS = ", ".join(f"u.{c}" for c in USER_ATTRIBUTES)
+
+# The same three views as SQL over the stored bronze tables of the database {db}.
+SILVER_VIEWS = {
+    "localized_posts": """
+SELECT p.id_oid, p.created_at_date, p.updated_at_date, p.type, p.multiple_votes,
+       t.translations_title, t.translations_description, o.index, o.option
+FROM {db}.posts_bronze p
+JOIN {db}.posts_translations_bronze t ON t.id_oid = p.id_oid AND t.translations_language = 'en'
+LATERAL VIEW posexplode(if(size(t.translations_options) = 0, array(''), t.translations_options)) o AS index, option""",
+    "comments_enriched": f"""
+SELECT c.id_oid AS post_comments_id_oid, c.created_at_date, c.updated_at_date, c.post_id_oid, c.user_id_oid,
+       c.body, p.type, p.multiple_votes, {_USER_COLUMNS}
+FROM {{db}}.posts_comments_bronze c
+LEFT JOIN {{db}}.posts_bronze p ON p.id_oid = c.post_id_oid
+LEFT JOIN {{db}}.users_bronze u ON u.id_oid = c.user_id_oid""",
+    "votes_enriched": f"""
+SELECT v.id_oid AS vote_id_oid, v.created_at_date, v.updated_at_date, v.post_id_oid, v.user_id_oid,
+       v.vote_index, v.vote_weight, l.type, l.multiple_votes, l.translations_title,
+       l.translations_description, l.option, {_USER_COLUMNS}
+FROM {{db}}.votes_bronze v
+LEFT JOIN {{db}}.localized_posts l ON l.id_oid = v.post_id_oid AND l.index = v.vote_index
+LEFT JOIN {{db}}.users_bronze u ON u.id_oid = v.user_id_oid""",
+}
