@@ -198,6 +198,8 @@ class Database:
     def _create(self, table: str, rows: DataFrame, sort_by=()) -> int:
         if PART in rows.columns:
             return self._write(table, rows, PART, f"'{PARTS_PROPERTY}' = '{self.parts}'", sort_by)
+        if LOAD in rows.columns:
+            return self._write(table, rows, LOAD)
         written = Observation(f"rows_{uuid.uuid4().hex}")
         rows.observe(written, F.count(F.lit(1)).alias("n")).write.saveAsTable(self.full(table))
         return int(written.get["n"])
