@@ -1,8 +1,9 @@
 """Held-out accuracy, rejection and edge rows of language identification."""
 
+import random
 import zlib
 
-from tierlake.llm.language_id import document_languages, predict, train
+from tierlake.llm.language_id import document_languages, in_known_language, known_words, predict, train
 
 
 def test_held_out_accuracy(spark, sf_medium):
@@ -28,3 +29,34 @@ def test_edge_rows(spark):
     assert len(found) == 7
     assert [by_key[k].label for k in (1, 2, 3, 4, None, 6)] == ["und", "und", "und", "en", "de", "de"]
     assert by_key[1].rejected and by_key[1].score == 0 and not by_key[6].rejected
+
+
+# Common words of languages that the test documents are not written in.
+FOREIGN = {
+    "polish": "nie jest się który jego przez tylko było może jak także czy bardzo wszystko więc jeszcze kiedy "
+              "człowiek miasto dzień noc drzewo rzeka książka szkoła dziecko matka ojciec dom woda życie praca",
+    "finnish": "joka ovat mutta hän olla tämä niin kuin myös vain sitten kaikki vielä nyt hyvä uusi vanha ihminen "
+               "kaupunki päivä yö puu joki kirja koulu lapsi äiti isä talo vesi elämä työ metsä järvi",
+    "russian": "что это как его только было может также очень ещё когда человек город день ночь дерево река книга "
+               "школа ребёнок мать отец дом вода жизнь работа лес озеро",
+}
+
+
+def test_unknown_languages_go_and_mixed_known_ones_stay(spark, sf_medium):
+    rng = random.Random(10)
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet").select("doc_id", "text", "lang")
+    clean = [r for r in docs.collect() if r.lang and r.text and len(r.text.split()) >= 30]
+    planted = {name: [" ".join(rng.choices(words.split(), k=60)) for _ in range(50)] for name, words in FOREIGN.items()}
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    planted["letters"] = [" ".join("".join(rng.choices(letters, k=rng.randrange(2, 11))) for _ in range(60)) for _ in range(50)]
+    planted["mixed"] = []
+    while len(planted["mixed"]) < 50:
+        a, b = rng.sample(clean, 2)
+        if a.lang != b.lang:
+            planted["mixed"].append(" ".join(a.text.split()[:30] + b.text.split()[:30]))
+    rows = [(f"{name}", t) for name, texts in planted.items() for t in texts] + [("clean", r.text) for r in clean]
+    kept = in_known_language(spark.createDataFrame(rows, "kind string, text string"), train(docs), known_words(docs))
+    counts = {r[0]: r[1] for r in kept.groupBy("kind").count().collect()}
+    print(counts)
+    assert sum(counts.get(name, 0) for name in (*FOREIGN, "letters")) <= 4
+    assert counts["mixed"] >= 49 and counts["clean"] >= 0.998 * len(clean)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm.word_arrays import slices, text_bytes
+from tierlake.llm.word_arrays import lowered_alphanumeric, slices, text_bytes, words_of
 
 UNKNOWN = "und"
 
@@ -101,6 +101,45 @@ def fit(shares: np.ndarray, labels: np.ndarray, dimensions: int = 16, epochs: in
     return model
 
 
+def _sample(labelled: DataFrame, key: str, text: str, label: str, per_label: int) -> tuple[DataFrame, dict]:
+    """(``label`` and ``text`` of about ``per_label`` usable rows of each label, row counts)."""
+    usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    counts = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
+    if not counts:
+        return usable.select(F.col(label).alias("label"), F.col(text).alias("text")), counts
+    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_label / n)])
+    unit = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return usable.where(unit < share[F.col(label)]).select(
+        F.col(label).alias("label"), F.col(text).alias("text")), counts
+
+
+def known_words(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
+                per_label: int = 1000) -> np.ndarray:
+    """Sorted hashes of the words that stand in two or more documents of a training sample.
+
+    The sample is that of ``train``, so the number of words is bounded as well.
+    """
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "text"):
+            w = long_words(b.column("text"))
+            pairs = np.unique(np.stack([w[0].view(np.int64), w[1]]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0])], names=["word"])
+
+    sample, _ = _sample(labelled, key, text, label, per_label)
+    rows = sample.select("text").mapInArrow(words, "word long").groupBy("word").count().where("count > 1").collect()
+    return np.sort(np.array([r.word for r in rows], np.int64).view(np.uint64))
+
+
+def long_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and document numbers of all words of three or more bytes.
+
+    Shorter ones are alike in many languages.
+    """
+    w = words_of(column, lowered_alphanumeric())
+    long = w.end - w.start >= 3
+    return w.hashes[long], w.doc[long]
+
+
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
           per_label: int = 1000, buckets: int = 4096, reject_share: float = 0.001) -> Model:
     """Fit a model on a sample of about ``per_label`` documents of each label.
@@ -109,15 +148,10 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     null text or label, and texts without a letter, are not used.  Without any labelled row
     the model knows only the label ``und`` and rejects nothing but texts without a letter.
     """
-    usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    counts = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
+    sample, counts = _sample(labelled, key, text, label, per_label)
     if not counts:
         return Model([UNKNOWN], np.zeros((buckets, 1), np.float32), np.zeros((1, 1), np.float32),
                      np.zeros(1, np.float32))
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_label / n)])
-    unit = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = usable.where(unit < share[F.col(label)]).select(
-        F.col(label).alias("label"), F.col(text).alias("text"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", 1 << 20, 256):
@@ -159,18 +193,23 @@ def predict(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "tex
         .withColumnRenamed("key", key)
 
 
-def in_known_language(docs: DataFrame, model: Model, text: str = "text", share: float = 0.5) -> DataFrame:
-    """Rows of ``docs`` in a language that the model knows; columns stay as they are.
+def in_known_language(docs: DataFrame, model: Model, words: np.ndarray, text: str = "text",
+                      share: float = 0.3) -> DataFrame:
+    """Rows of ``docs`` in a language that the model knows, or in several; columns stay as they are.
 
-    Texts without a letter go, and those that score under ``share`` of the model's limit:
-    documents that mix known languages score below the limit itself.
+    A text without a letter goes.  One that the model rejects stays only if at least ``share``
+    of its longer words are ``known_words``: it then mixes known languages, which the model can't
+    score high, or is a list of known words.
     """
     buckets = len(model.embeddings)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, text, 1 << 20, 256):
             score = model.probabilities(subword_shares(b.column(text), buckets)).max(1)
-            yield b.filter(pa.array(score >= share * model.least_score))
+            hashes, doc = long_words(b.column(text))
+            seen = np.isin(hashes, words)
+            found = np.bincount(doc, seen, b.num_rows) / np.maximum(np.bincount(doc, minlength=b.num_rows), 1)
+            yield b.filter(pa.array((score >= model.least_score) | (found >= share)))
 
     return docs.where(F.col(text).rlike(r"\p{L}")).mapInArrow(known, docs.schema)
 
