@@ -16,8 +16,8 @@ from tierlake.llm.shared_files import stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages that labelled documents have."""
-    return language_id.in_known_language(docs, language_id.train(docs, reject_share=0.0))
+    """Documents in the languages that labelled documents have, mixed ones included."""
+    return language_id.in_known_language(docs, language_id.train(docs), language_id.known_words(docs))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
