@@ -32,6 +32,18 @@ BRONZE_TABLES = {"users": ["users_bronze"], "posts": ["posts_bronze", "posts_tra
                  "comments": ["posts_comments_bronze"], "ballots": ["votes_bronze"]}
 
 
+ERASED = "erased_members"
+
+
+def without_erased(db: Database, docs: DataFrame, entity: str) -> DataFrame:
+    """Export documents less those of members who had themselves erased."""
+    if entity == "posts" or not db.exists(ERASED):
+        return docs
+    owner = F.col("_id" if entity == "users" else "user_id").getField("$oid")
+    erased = db.read(ERASED).select(F.col("id_oid").alias("_erased"))
+    return docs.join(erased, owner == F.col("_erased"), "left_anti")
+
+
 def quarantine_table(entity: str) -> str:
     return f"{entity}_quarantine"
 
@@ -91,7 +103,7 @@ def ingest(db: Database, docs: DataFrame, entity: str, progress: dict | None = N
     mark = f"loads:{entity}"
     number = (db.progress.get(mark) or 0) + 1
     load = load_name(entity, number)
-    loaded, rejected = raw.gate(raw.flatten_entity(docs, entity), entity)
+    loaded, rejected = raw.gate(raw.flatten_entity(without_erased(db, docs, entity), entity), entity)
     loaded = loaded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {"loaded": db.load(BALLOT_HISTORY if entity == "ballots" else RAW_TABLES[entity], loaded, load),

@@ -178,6 +178,26 @@ class Database:
         return self.merge(table, batch, key, lambda stored, new: upsert_rows(
             stored, new, key + [PART], match_null_safe=[PART]))
 
+    def delete(self, table: str, chosen: Callable[[DataFrame], DataFrame],
+               others: Callable[[DataFrame], DataFrame]) -> tuple[int, int]:
+        """Remove rows by rewriting the partitions that hold any; returns rows (removed, left).
+
+        ``chosen`` picks the rows to remove from the stored ones, ``others`` all but these.
+        Only the names of the touched partitions come to the driver.
+        """
+        rows = self.spark.table(self.full(table))
+        by, total = PART if PART in rows.columns else LOAD, rows.count()
+        touched = {r[0]: r[1] for r in chosen(rows).groupBy(by).count().collect()}
+        if touched:
+            left = others(rows.filter(F.col(by).isin(list(touched))))
+            filled = {r[0] for r in left.select(by).distinct().collect()}
+            if filled:
+                self._write(table, left, by)
+            for value in touched.keys() - filled:  # an overwrite does not reach what becomes empty
+                self.spark.sql(f"ALTER TABLE {self.full(table)} DROP PARTITION ({by} = '{value}')")
+        removed = sum(touched.values())
+        return removed, total - removed
+
     def replace(self, tables: dict[str, tuple[DataFrame, list[str] | None]], sort_by=()) -> dict[str, int]:
         """Replace whole tables, given as name: (rows, key or none); returns their row counts.
 
