@@ -206,10 +206,13 @@ def in_known_language(docs: DataFrame, model: Model, words: np.ndarray, text: st
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, text, 1 << 20, 256):
             score = model.probabilities(subword_shares(b.column(text), buckets)).max(1)
-            hashes, doc = long_words(b.column(text))
-            seen = np.isin(hashes, words)
-            found = np.bincount(doc, seen, b.num_rows) / np.maximum(np.bincount(doc, minlength=b.num_rows), 1)
-            yield b.filter(pa.array((score >= model.least_score) | (found >= share)))
+            keep = score >= model.least_score
+            doubtful = np.flatnonzero(~keep)
+            if len(doubtful):
+                hashes, doc = long_words(b.column(text).take(pa.array(doubtful)))
+                seen = np.bincount(doc, np.isin(hashes, words), len(doubtful))
+                keep[doubtful] = seen >= share * np.maximum(np.bincount(doc, minlength=len(doubtful)), 1)
+            yield b.filter(pa.array(keep))
 
     return docs.where(F.col(text).rlike(r"\p{L}")).mapInArrow(known, docs.schema)
 
