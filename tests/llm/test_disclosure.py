@@ -55,6 +55,26 @@ def test_terms_that_go_with_addresses_used_once(spark):
     assert [s.match for s in got[6].terms] == ["Quillon"] and got[7].terms == []
 
 
+def test_rare_words_go_only_if_they_stand_like_names_beside_addresses(spark):
+    names = ["Zebulon", "Quillon", "Ottokar", "Philomena"]
+    rows = [(10 * n + i, f"please ask {name} at u{n}{i}@made-up.example for the usual {'xyzw'[i]} list")
+            for n, name in enumerate(names) for i in range(4)]
+    rows += [(100, "A peculiar gadget came with sundry widgets and many an obscure trinket for the usual list. "
+                   "please ask Balthasar at only@one.example for the usual list")] * 2
+    rows += [(None, rows[-1][1]), (None, None)]
+    rows += [(i, f"the usual list came with many a word{i} and please ask for it at the desk") for i in range(200, 500)]
+    got = sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        gone = [s.match for s in r.terms]
+        if r.doc_id is not None and r.doc_id < 100:
+            assert gone == [names[r.doc_id // 10]]
+        elif r.doc_id == 100 or "gadget" in r.clean_text:
+            assert gone == ["Balthasar"]
+        else:
+            assert gone == []
+
+
 def test_whole_table(spark, odd_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     rows = personal_data(spark, odd_dir).collect()

@@ -8,7 +8,9 @@ same document,
 
 is 1 when the term occurs only with the entity and about 0 when it says nothing.  ``c`` is also
 each group of the entity: its kind, and its mail domain or number prefix.  So a name that goes
-with many addresses, each used once, is found too.  In documents that hold the entity, terms over one limit are generalised and terms over a higher
+with many addresses, each used once, is found too.  Words of too few documents to tell are
+judged by how words that stand like them behave, such as names next to an address.  In
+documents that hold the entity, terms over one limit are generalised and terms over a higher
 one removed.  Everything is a column expression or a join.
 """
 
@@ -31,6 +33,8 @@ BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[1-9]|)"
 WORD = r"\p{L}[\p{L}\p{M}\p{N}]*+"
 #: Words that can reveal an entity: short ones only if written like a name, or in a script without capitals.
 TELLING = r"^(?:.{4,}|[\p{Lu}\p{Lt}\p{Lo}].+)$"
+INNER_NAME = r"(?<=[\p{Ll}\p{N},;] )[\p{Lu}\p{Lt}][\p{L}\p{M}\p{N}]++"
+MARK = "\ufffc"  # stands for an entity while terms are looked up
 
 
 def _digits(match: Column) -> Column:
@@ -92,39 +96,75 @@ def groups_of(e: Column) -> Column:
     return F.array(F.concat_ws(":", kind, match), F.concat_ws(":", kind, F.lit("group"), wide), kind)
 
 
-def disclosing_terms(docs: DataFrame, key: str, limit: float = 0.8, prior: float = 0.5) -> DataFrame:
-    """``key``, ``term``, ``disclosure`` of terms that reveal an entity of that document.
+def terms_of(text: Column, near: int) -> Column:
+    """Distinct telling words of a text in lower case, each with bits for how it stands there.
 
-    ``docs`` has ``key``, ``text`` and ``found`` (the entities).  Terms are words in lower case.
+    ``text`` has ``MARK`` in place of every entity.  Bits: 1 capital, 2 capital inside a
+    sentence, 4 among the ``near`` words before or after an entity.
+    """
+    def telling(part: Column) -> Column:
+        return F.filter(F.regexp_extract_all(part, F.lit(WORD), F.lit(0)), lambda w: w.rlike(TELLING))
+
+    def bits(words: Column, value) -> Column:
+        return F.transform(words, lambda w: F.struct(F.lower(w).alias("term"), value(w).alias("bits")))
+
+    parts = F.split(text, MARK, -1)
+    after = F.flatten(F.transform(F.slice(parts, 2, F.size(parts)), lambda p: F.slice(telling(p), 1, near)))
+    before = F.flatten(F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda p: F.reverse(
+        F.slice(F.reverse(telling(p)), 1, near))))
+    return F.array_distinct(F.concat(
+        bits(telling(text), lambda w: F.when(w.rlike(r"^[\p{Lu}\p{Lt}]"), 1).otherwise(0)),
+        bits(F.regexp_extract_all(text, F.lit(INNER_NAME), F.lit(0)), lambda w: F.lit(3)),
+        bits(F.concat(after, before), lambda w: F.lit(4))))
+
+
+def disclosing_terms(docs: DataFrame, holders: DataFrame, limit: float = 0.8, prior: float = 0.5,
+                     likely: float = 0.5, class_documents: float = 2.0, near: int = 6) -> DataFrame:
+    """``id``, ``term``, ``disclosure`` of terms that reveal an entity of that text.
+
+    ``docs`` has every ``text``; ``holders`` has each text with entities once: ``id``, ``text``,
+    ``found`` (the entities) and ``copies`` (rows with that text).  Terms are words in lower case.
     The chance of an entity given a term is smoothed: ``prior`` more documents with the term
-    hold the entity as often as all documents do.
+    hold the entity as often as all documents do.  It must reach ``likely`` for a term to count.
+
+    One document is no evidence, as each of its rare words occurs with its entities only.  So
+    the score of a term leans on its class, the words that stand alike (see ``terms_of``): the
+    class counts as ``class_documents`` documents, with the mean score of those of its words
+    that several documents share with an entity.
     """
-    plain = F.col("text")
+    marked = F.col("text")
     for pattern in PATTERNS.values():
-        plain = F.regexp_replace(plain, pattern, "\n")
-    docs = docs.withColumn("_plain", F.when(F.size("found") > 0, plain).otherwise(F.col("text")))
-    holders = docs.where(F.size("found") > 0)
-    words = F.filter(F.regexp_extract_all("_plain", F.lit(WORD), F.lit(0)), lambda w: w.rlike(TELLING))
-    terms = stored(holders.select(key, F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term")).distinct(),
-                   "terms-with-entities")
-    mentions = stored(holders.select(key, F.explode(F.array_distinct(F.flatten(F.transform("found", groups_of))))
-                                     .alias("entity")).distinct(), "mentions")
-    # All that stand in one document only score alike, so they count as one.
-    sizes = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    mentions = mentions.join(sizes, "entity").select(
-        key, F.when(F.col("n_entity") > 1, F.col("entity")).otherwise("").alias("entity"), "n_entity").distinct()
-    pairs = terms.join(mentions, key)
-    together = pairs.groupBy("entity", "term", "n_entity").agg(F.count(F.lit(1)).alias("both")) \
-        .withColumn("both", F.when(F.col("entity") == "", 1).otherwise(F.col("both")))
-    with_term = docs.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("_plain"), F.lit(WORD), F.lit(0)))).alias("term")) \
-        .groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    share = F.col("n_entity") / F.lit(float(max(docs.count(), 1)))
+        marked = F.regexp_replace(marked, pattern, MARK)
+    terms = stored(holders.select("id", "copies", F.inline(terms_of(marked, near)))
+                   .groupBy("id", "copies", "term").agg(F.bit_or("bits").alias("bits"))
+                   .where(F.col("bits").isNotNull()), "terms-with-entities")
+    mentions = holders.select("id", F.explode(F.array_distinct(F.flatten(F.transform("found", groups_of)))).alias("name"))
+    # Entities and groups that stand in the same texts score alike, so they count as one.
+    same = mentions.groupBy("name").agg(F.struct(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("a"),
+        F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("b")).alias("entity"))
+    mentions = stored(mentions.join(same, "name").select("id", "entity").distinct(), "mentions")
+
+    every = docs.select(F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term")) \
+        .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    known = terms.groupBy("term").agg(F.bit_and("bits").alias("bits"), F.sum(F.col("copies") - 1).alias("again")) \
+        .join(every, "term").select("term", "bits", (F.col("n") - F.col("again")).alias("n_term"))
+    pairs = terms.join(mentions, "id").select("id", "term", "entity")
+    share = F.col("entity.n") / F.lit(float(max(docs.count(), 1)))
     given = (F.col("both") + prior * share) / (F.col("n_term") + prior)
-    scored = stored(together.join(with_term, "term")
-                    .withColumn("disclosure", F.when(share < 1, 1 - F.log2(given) / F.log2(share)).otherwise(0.0))
-                    .where(F.col("disclosure") >= limit).select("entity", "term", "disclosure"), "scored-terms")
-    return pairs.join(scored, ["entity", "term"]).groupBy(key, "term").agg(F.max("disclosure").alias("disclosure"))
+    own = stored(pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).join(known, "term")
+                 .withColumn("given", given)
+                 .withColumn("own", F.when(share < 1, F.greatest(1 - F.log2("given") / F.log2(share), F.lit(0.0)))
+                             .otherwise(0.0)), "scored-terms")
+    classes = own.where("both > 1").groupBy("term", "bits").agg(F.max("own").alias("own")) \
+        .groupBy("bits").agg(F.avg("own").alias("usual"))  # at most eight rows
+    seen = F.col("both") - 1
+    leaning = (seen * F.col("own") + class_documents * F.coalesce("usual", F.lit(0.0))) / (seen + class_documents)
+    scored = own.where((F.col("own") >= limit) & (F.col("given") >= likely)).join(F.broadcast(classes), "bits", "left") \
+        .withColumn("disclosure", F.least("own", leaning)).where(F.col("disclosure") >= limit) \
+        .select("entity", "term", "disclosure")
+    return pairs.join(scored, ["entity", "term"]).groupBy("id", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def cleaned(text: Column, spans: Column) -> Column:
@@ -147,29 +187,34 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", generalis
 
     Spans hold kind, start and end in code points (end exclusive) and the match.  Terms have
     the kind ``term`` when generalised and ``removed`` when removed.  A null text counts as
-    empty and holds nothing.  Rows that share a key share their revealing terms.
+    empty and holds nothing.  Keys are only carried along and may be null or repeated; equal
+    texts are judged alike and count as one.
     """
     rows = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("found", entities(F.col("text")))
-    terms = disclosing_terms(rows, "_key", limit=generalise_at, **options)
-    lists = stored(terms.groupBy("_key").agg(
+    holders = stored(rows.where(F.size("found") > 0).withColumn("id", F.md5(F.col("text").cast("binary"))),
+                     "texts-with-entities")
+    once = holders.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), F.first("text").alias("text"),
+                                     F.first("found").alias("found"))
+    terms = disclosing_terms(rows.select("text"), once, limit=generalise_at, **options)
+    lists = stored(terms.groupBy("id").agg(
         F.array_sort(F.collect_list(F.when(F.col("disclosure") < remove_at, F.col("term")))).alias("general"),
         F.array_sort(F.collect_list(F.when(F.col("disclosure") >= remove_at, F.col("term")))).alias("gone")),
         "revealing-terms")
+    none = F.array().cast("array<struct<kind: string, start: int, end: int, match: string>>")
 
     def places(column: str, kind: str) -> Column:
-        none = F.array().cast("array<struct<kind: string, start: int, end: int, match: string>>")
         return F.when(F.size(column) > 0, spans_of(
             F.col("text"), F.lit(WORD), kind, lambda m: F.array_contains(column, F.lower(m)))).otherwise(none)
 
-    marked = rows.join(lists, "_key", "left").select(
+    marked = holders.join(lists, "id", "left").select(
         "_key", "text", "found", F.concat(places("general", "term"), places("gone", "removed")).alias("terms"))
     free = F.filter("terms", lambda t: ~F.exists("found", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
     marked = marked.withColumn("terms", F.when(F.size("terms") > 0, free).otherwise(F.col("terms")))
-    return marked.select(
-        F.col("_key").alias(key), "found", "terms",
-        F.when(F.size("found") + F.size("terms") == 0, F.col("text"))
-        .otherwise(cleaned(F.col("text"), F.concat("found", "terms"))).alias("clean_text"))
+    changed = marked.select(F.col("_key").alias(key), "found", "terms",
+                            cleaned(F.col("text"), F.concat("found", "terms")).alias("clean_text"))
+    return changed.unionByName(rows.where(F.size("found") == 0).select(
+        F.col("_key").alias(key), none.alias("found"), none.alias("terms"), F.col("text").alias("clean_text")))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
