@@ -57,6 +57,18 @@ def test_longest_match_and_removal(spark):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [2]
 
 
+def test_rows_with_repeated_or_no_ids_stay_apart(spark):
+    docs = [(1, "a b c d e"), (1, "v w x y z"), (None, "a b c d v w x y"), (None, "q"), (1, "a b c d e")]
+    bench = spark.createDataFrame([(i, t) for i, t in enumerate(["a b c d", "v w x y", "k l m n", "b c d v", "r s t u", "o o o o"])],
+                                  "item_id long, text string")
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    whole, cut = ([(r.doc_id, r.n_words, r.n_hit, r["items"], r.hits) for r in
+                   benchmark_matches(frame, bench, window=4, block_chars=c).collect()] for c in (1000, 7))
+    assert sorted(cut, key=repr) == sorted(whole, key=repr)
+    assert sorted(c[1:3] for c in cut) == [(1, 0), (5, 4), (5, 4), (5, 4), (8, 8)]
+    assert without_leaks(frame, bench, window=4, block_chars=7).collect() == [(None, "q")]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")

@@ -10,15 +10,16 @@ the only thing sent to the tasks is the benchmark, in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.llm.shared_files import stored
 from tierlake.llm.word_arrays import Words, lowered_alphanumeric, slices, words_of
 
+SCANS_AT_ONCE = 4  # blocks of the benchmark that one task holds
 RESULT = ("n_words long, hits array<struct<first: long, end: long>>, items array<string>, "
           "longest_match long, longest_item string, longest_at long")
 RANGE = pa.struct([("first", pa.int64()), ("end", pa.int64())])
@@ -119,11 +120,22 @@ def _ranges(inside: np.ndarray) -> list[dict]:
     return [{"first": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
 
 
-def scan(batches: Iterator[pa.RecordBatch], text: str, bench: Benchmark,
-         window: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, text):
-        names = [c for c in batch.schema.names if c != text]
-        w = words_of(batch.column(text), lowered_alphanumeric())
+def _joined(ranges: list[dict]) -> list[dict]:
+    """Ranges in order, with overlapping and touching ones made one."""
+    out: list[dict] = []
+    for r in sorted(ranges, key=lambda r: r["first"]):
+        if out and r["first"] <= out[-1]["end"]:
+            out[-1]["end"] = max(out[-1]["end"], r["end"])
+        else:
+            out.append(dict(r))
+    return out
+
+
+def scan(batches: Iterator[pa.RecordBatch], bench: Benchmark, window: int,
+         names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Columns ``names`` of each row with its matches, added to those of an earlier scan if it has any."""
+    for batch in slices(batches, "text"):
+        w = words_of(batch.column("text"), lowered_alphanumeric())
         at, which = shard_hits(w, bench, window)
         covered = np.zeros(len(w.hashes) + 1, np.int64)
         np.add.at(covered, at, 1)
@@ -148,6 +160,13 @@ def scan(batches: Iterator[pa.RecordBatch], text: str, bench: Benchmark,
             top = int(size.argmax())
             best[d], best_item[d] = size[top], bench.ids[item[top]]
             best_at[d] = places[top] - begin
+        if "hits" in batch.schema.names:
+            earlier = batch.select(["hits", "items", "longest_match", "longest_item", "longest_at"]).to_pylist()
+            for d, e in enumerate(earlier):
+                if e["hits"]:
+                    hits[d], items[d] = _joined(hits[d] + e["hits"]), sorted({*items[d], *e["items"]})
+                    if e["longest_match"] >= best[d]:
+                        best[d], best_item[d], best_at[d] = e["longest_match"], e["longest_item"], e["longest_at"]
         yield pa.RecordBatch.from_arrays(
             [batch.column(c) for c in names]
             + [pa.array(np.diff(w.first)), pa.array(hits, pa.list_(RANGE)),
@@ -181,21 +200,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     clean.  What a task holds of the benchmark does not grow with it.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = f"key {docs.schema[key].dataType.simpleString()}, {RESULT}"
-    parts = [source.mapInArrow(lambda it, bench=bench: scan(it, "text", bench, window), schema)
-             for bench in benchmark_blocks(benchmark, item, item_text, window, block_chars)]
-    found = reduce(DataFrame.unionByName, parts)
-    if len(parts) > 1:
-        positions = F.flatten(F.transform(
-            F.flatten(F.collect_list("hits")), lambda r: F.sequence(r["first"], r["end"] - 1)))
-        single = F.transform(F.array_sort(F.array_distinct(positions)),
-                             lambda p: F.struct(p.alias("first"), (p + 1).alias("end")))
-        found = found.groupBy("key").agg(
-            F.max("n_words").alias("n_words"), single.alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-            F.max("longest_match").alias("longest_match"),
-            F.max_by("longest_item", "longest_match").alias("longest_item"),
-            F.max_by("longest_at", "longest_match").alias("longest_at"))
+    kind = docs.schema[key].dataType.simpleString()
+    # Scans follow one another on the same rows, so rows need no identity; the last drops the text.
+    found = source
+    blocks = list(benchmark_blocks(benchmark, item, item_text, window, block_chars))
+    for left, bench in zip(range(len(blocks) - 1, -1, -1), blocks):
+        names, schema = (["key", "text"], f"key {kind}, text string, {RESULT}") if left else (["key"], f"key {kind}, {RESULT}")
+        found = found.mapInArrow(lambda it, bench=bench, names=names: scan(it, bench, window, names), schema)
+        if left and left % SCANS_AT_ONCE == 0:
+            found = stored(found, "benchmark-scans")
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"])
     return found.withColumnRenamed("key", key).withColumn("n_hit", n_hit)
 
@@ -210,7 +223,9 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
             leaked = np.searchsorted(w.first, at, side="right") - 1
             yield batch.filter(pa.array(~np.isin(np.arange(batch.num_rows), leaked)))
 
-    for bench in benchmark_blocks(benchmark, item, item_text, window, block_chars):
+    for n, bench in enumerate(benchmark_blocks(benchmark, item, item_text, window, block_chars)):
+        if n and n % SCANS_AT_ONCE == 0:
+            docs = stored(docs, "benchmark-scans")
         docs = docs.mapInArrow(lambda it, bench=bench: clean(it, bench), docs.schema)
     return docs
 
