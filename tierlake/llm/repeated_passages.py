@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tierlake.llm.shared_files import stored
 from tierlake.llm.word_arrays import WORD_BASE, blank_separated, run_hashes, slices, words_of
 
+OTHER_BASE = 0xA0761D6478BD642F  # odd; gives passages a second hash, so 128 bits tell them apart
+
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """Least of each ``width`` consecutive values."""
@@ -74,7 +76,7 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int, phrase: int) -> Iter
             words = [data[s:e] for s, e in zip(w.start[p:p + phrase], w.end[p:p + phrase])]
             automaton.add_word(f" {b' '.join(words).decode()} ", True)
         automaton.make_automaton()
-        starts, passages = [], []
+        starts, passages, others = [], [], []
         for d, text in enumerate(texts):
             n, base = int(w.first[d + 1] - w.first[d]), int(w.first[d])
             ends = np.fromiter((e for e, _ in automaton.iter(f" {text} ")), np.int64)
@@ -85,10 +87,12 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int, phrase: int) -> Iter
             np.add.at(marks, last - phrase + 2, -1)
             begin = np.flatnonzero(np.cumsum(marks)[:max(n - window + 1, 0)] > 0)
             starts.append(begin)
-            passages.append(run_hashes(w.hashes[base:base + n], begin, begin + window, WORD_BASE).view(np.int64))
+            for found, factor in ((passages, WORD_BASE), (others, OTHER_BASE)):
+                found.append(run_hashes(w.hashes[base:base + n], begin, begin + window, factor).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [*(b.column(c) for c in ("key", "h1", "h2", "text")), pa.array(starts, pa.list_(pa.int64())),
-             pa.array(passages, pa.list_(pa.int64()))], names=["key", "h1", "h2", "text", "starts", "passages"])
+             pa.array(passages, pa.list_(pa.int64())), pa.array(others, pa.list_(pa.int64()))],
+            names=["key", "h1", "h2", "text", "starts", "passages", "others"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -109,14 +113,15 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50,
-                   phrase: int = 8) -> DataFrame:
+                   phrase: int = 8, salts: int = 16) -> DataFrame:
     """Per row: key, ``n_words``, ``n_removed``, ``kept_text`` and ``kept_sha256``.
 
     A word goes if it lies in a run of ``window`` words that also starts in a document with a
     smaller key.  Runs are judged on the input, not on what is left.  ``kept_text`` is null
     where nothing was removed; the digest always covers the kept words, joined by spaces.
     Words are separated by ASCII white space.  A null text has no words; a row with a null key
-    is left alone; rows with the same key are not earlier than one another.
+    is left alone; rows with the same key are not earlier than one another.  The places of a
+    passage are compared in ``salts`` parts, so a very common one does not weigh on one task.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
@@ -135,13 +140,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         .groupBy("key").agg(F.collect_set("phrase").alias("phrases"))
     located = stored(rows.join(lists, "key").mapInArrow(
         lambda it: _locate(it, window, phrase),
-        f"key {kind}, h1 long, h2 long, text string, starts array<long>, passages array<long>"), "located-passages")
+        f"key {kind}, h1 long, h2 long, text string, starts array<long>, passages array<long>, "
+        "others array<long>"), "located-passages")
 
     row = ["key", "h1", "h2"]
     passages = located.select("key", "h1", F.inline(F.arrays_zip(
-        F.col("starts").alias("start"), F.col("passages").alias("passage"))))
-    earliest = passages.groupBy("passage").agg(F.min("key").alias("first"))
-    repeated = passages.join(earliest, "passage").where("key > first") \
+        F.col("starts").alias("start"), F.col("passages").alias("passage"), F.col("others").alias("other"))))
+    earliest = passages.groupBy("passage", "other").agg(F.min("key").alias("first"), F.max("key").alias("last")) \
+        .where("first < last").select("passage", "other", "first", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    salted = passages.withColumn("salt", F.pmod("h1", F.lit(salts)).cast("int"))
+    repeated = salted.join(earliest, ["passage", "other", "salt"]).where("key > first") \
         .groupBy("key", "h1").agg(F.collect_list("start").alias("starts"))
     changed = located.select(*row, "text").dropDuplicates(["key", "h1"]).join(repeated, ["key", "h1"]) \
         .mapInArrow(lambda it: _cut(it, window), f"key {kind}, h1 long, h2 long, n_removed long, kept_text string")
