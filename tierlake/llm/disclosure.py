@@ -97,10 +97,10 @@ def groups_of(e: Column) -> Column:
 
 
 def terms_of(text: Column, near: int) -> Column:
-    """Distinct telling words of a text in lower case, each with bits for how it stands there.
+    """Telling words of a text in lower case, with repeats, each with bits for how it stands there.
 
     ``text`` has ``MARK`` in place of every entity.  Bits: 1 capital, 2 capital inside a
-    sentence, 4 among the ``near`` words before or after an entity.
+    sentence, 4 before the ``near``-th space from an entity.
     """
     def telling(part: Column) -> Column:
         return F.filter(F.regexp_extract_all(part, F.lit(WORD), F.lit(0)), lambda w: w.rlike(TELLING))
@@ -109,13 +109,12 @@ def terms_of(text: Column, near: int) -> Column:
         return F.transform(words, lambda w: F.struct(F.lower(w).alias("term"), value(w).alias("bits")))
 
     parts = F.split(text, MARK, -1)
-    after = F.flatten(F.transform(F.slice(parts, 2, F.size(parts)), lambda p: F.slice(telling(p), 1, near)))
-    before = F.flatten(F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda p: F.reverse(
-        F.slice(F.reverse(telling(p)), 1, near))))
-    return F.array_distinct(F.concat(
+    after = F.transform(F.slice(parts, 2, F.size(parts)), lambda p: F.substring_index(p, " ", near))
+    before = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda p: F.substring_index(p, " ", -near))
+    return F.concat(
         bits(telling(text), lambda w: F.when(w.rlike(r"^[\p{Lu}\p{Lt}]"), 1).otherwise(0)),
         bits(F.regexp_extract_all(text, F.lit(INNER_NAME), F.lit(0)), lambda w: F.lit(3)),
-        bits(F.concat(after, before), lambda w: F.lit(4))))
+        bits(telling(F.array_join(F.concat(after, before), "\n")), lambda w: F.lit(4)))
 
 
 def disclosing_terms(docs: DataFrame, holders: DataFrame, limit: float = 0.8, prior: float = 0.5,
@@ -226,5 +225,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(k).alias(f"n_{k}") for k in PATTERNS],
         F.sha2(show("found").cast("binary"), 256).alias("base_sha256"),
-        show(F.concat("found", "terms")).alias("spans"), F.size("terms").cast("long").alias("n_terms"),
+        show(F.concat("found", "terms")).alias("spans"),
+        (F.size("found") + F.size("terms")).cast("long").alias("n_spans"), F.size("terms").cast("long").alias("n_terms"),
         F.length("clean_text").cast("long").alias("clean_chars"))
