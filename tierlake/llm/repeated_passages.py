@@ -113,7 +113,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50,
-                   phrase: int = 8, salts: int = 16) -> DataFrame:
+                   phrase: int = 8, salts: int = 4) -> DataFrame:
     """Per row: key, ``n_words``, ``n_removed``, ``kept_text`` and ``kept_sha256``.
 
     A word goes if it lies in a run of ``window`` words that also starts in a document with a
