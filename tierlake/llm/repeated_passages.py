@@ -113,15 +113,14 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50,
-                   phrase: int = 8, salts: int = 4) -> DataFrame:
+                   phrase: int = 8) -> DataFrame:
     """Per row: key, ``n_words``, ``n_removed``, ``kept_text`` and ``kept_sha256``.
 
     A word goes if it lies in a run of ``window`` words that also starts in a document with a
     smaller key.  Runs are judged on the input, not on what is left.  ``kept_text`` is null
     where nothing was removed; the digest always covers the kept words, joined by spaces.
     Words are separated by ASCII white space.  A null text has no words; a row with a null key
-    is left alone; rows with the same key are not earlier than one another.  The places of a
-    passage are compared in ``salts`` parts, so a very common one does not weigh on one task.
+    is left alone; rows with the same key are not earlier than one another.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
@@ -147,9 +146,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     passages = located.select("key", "h1", F.inline(F.arrays_zip(
         F.col("starts").alias("start"), F.col("passages").alias("passage"), F.col("others").alias("other"))))
     earliest = passages.groupBy("passage", "other").agg(F.min("key").alias("first"), F.max("key").alias("last")) \
-        .where("first < last").select("passage", "other", "first", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-    salted = passages.withColumn("salt", F.pmod("h1", F.lit(salts)).cast("int"))
-    repeated = salted.join(earliest, ["passage", "other", "salt"]).where("key > first") \
+        .where("first < last").drop("last")
+    repeated = passages.join(earliest, ["passage", "other"]).where("key > first") \
         .groupBy("key", "h1").agg(F.collect_list("start").alias("starts"))
     changed = located.select(*row, "text").dropDuplicates(["key", "h1"]).join(repeated, ["key", "h1"]) \
         .mapInArrow(lambda it: _cut(it, window), f"key {kind}, h1 long, h2 long, n_removed long, kept_text string")
