@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlake.operators.versions import CONTENT
+
 
 class QualityError(Exception):
     """Raised by a gate when its findings are not empty."""
@@ -57,12 +59,12 @@ def assert_unique(df: DataFrame, key) -> None:
 def conflicting_rows(df: DataFrame, key, ignore=()) -> "Column":
     """True for rows whose key group holds more than one distinct row content.
 
-    Content compares every column except the key and ``ignore``.  It is computed
-    as min != max of the row struct over the key window, which needs no
+    Content compares every column except the key and ``ignore``, or only ``_content``
+    where rows have it.  It is computed as min != max of the row struct over the key window, which needs no
     collection of the group.
     """
     key = list(key)
-    content = [c for c in df.columns if c not in key and c not in ignore]
+    content = [CONTENT] if CONTENT in df.columns else [c for c in df.columns if c not in key and c not in ignore]
     row = F.struct(*[F.col(f"`{c}`") for c in content])
     w = Window.partitionBy(*key)
     return ~F.min(row).over(w).eqNullSafe(F.max(row).over(w))

@@ -45,14 +45,17 @@ def trend_coefficients(df: DataFrame, x_col: str, y_col: str, label_col: str) ->
 def append_linear_trend(df: DataFrame, x_col: str, y_col: str, label_col: str,
                         prefix: str = "linear ") -> DataFrame:
     """Input rows (y as double) plus one fitted row per input row, labelled
-    ``prefix + label`` (``prefix + 'null'`` for a NULL label)."""
-    p = _positions(df, x_col, label_col)
-    coef = trend_coefficients(df, x_col, y_col, label_col).select(
-        F.col(label_col).alias("_label"), "slope", "intercept")
-    fitted = p.join(coef, p[label_col].eqNullSafe(coef["_label"]), "left").select(
-        F.col(x_col),
-        F.concat(F.lit(prefix), F.coalesce(F.col(label_col), F.lit("null"))).alias(label_col),
-        (F.col("slope") * F.col("_x") + F.col("intercept")).alias(y_col),
-    )
-    original = df.select(x_col, label_col, F.col(y_col).cast("double").alias(y_col))
-    return original.unionByName(fitted)
+    ``prefix + label`` (``prefix + 'null'`` for a NULL label).
+
+    The input is read once: the fit is an aggregate over each series' own rows.
+    """
+    series = Window.partitionBy(label_col)
+    x, y = F.col("_x"), F.col(y_col).cast("double")
+    single = F.count(F.lit(1)).over(series) == 1
+    fitted = F.when(single, y).otherwise(F.regr_slope(y, x).over(series) * x + F.regr_intercept(y, x).over(series))
+    label = F.col(label_col)
+    lines = _positions(df, x_col, label_col).withColumn("_fitted", fitted).select(x_col, F.explode(F.array(
+        F.struct(label.alias("label"), y.alias("y")),
+        F.struct(F.concat(F.lit(prefix), F.coalesce(label, F.lit("null"))).alias("label"), F.col("_fitted").alias("y"))))
+        .alias("_line"))
+    return lines.select(x_col, F.col("_line.label").alias(label_col), F.col("_line.y").alias(y_col))

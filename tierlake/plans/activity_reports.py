@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.columns import closed_range, display_text, utc_month
 from tierlake.operators.trend import append_linear_trend, trend_coefficients
 from tierlake.plans.bronze import BRONZE_SQL, Layers
+from tierlake.plans.silver import with_members
 
 PATRON = "patreon_status_is_patron"
 
@@ -30,19 +31,24 @@ def monthly_comment_counts_of(comments: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_comments")))
 
 
-def monthly_comments_by_patron_of(enriched: DataFrame) -> DataFrame:
-    """Enriched comment rows per month and the author's patron flag as text."""
-    return (enriched.groupBy(utc_month("created_at_date").alias("date"),
+def monthly_comments_by_patron_of(comments: DataFrame, users: DataFrame) -> DataFrame:
+    """Comments per month and the author's patron flag as text."""
+    return (with_members(comments, users).groupBy(utc_month("created_at_date").alias("date"),
                              _patron_text().alias("is_patron"))
             .agg(F.count(F.lit(1)).alias("n_comments")).orderBy("date", "is_patron"))
 
 
-def comments_by_country_patron_of(enriched: DataFrame, start=None, end=None) -> DataFrame:
-    """Windowed comment rows per country (NULL as 'None') and patron flag, largest first."""
-    g = (enriched.filter(closed_range("created_at_date", start, end))
+def comments_by_country_patron_of(comments: DataFrame, users: DataFrame, start=None, end=None) -> DataFrame:
+    """Windowed comments per country (NULL as 'None') and patron flag, largest first.
+
+    Comments are counted per author before the join, which reuses that partitioning.
+    """
+    written = (comments.filter(closed_range("created_at_date", start, end))
+               .groupBy("user_id_oid").agg(F.count(F.lit(1)).alias("_n")))
+    g = (with_members(written, users)
          .groupBy(F.coalesce(F.col("country"), F.lit("None")).alias("country"),
                   _patron_text().alias("is_patron"))
-         .agg(F.count(F.lit(1)).alias("n_comments")))
+         .agg(F.sum("_n").alias("n_comments")))
     return g.orderBy(F.col("n_comments").desc(), "country", "is_patron")
 
 
@@ -84,13 +90,15 @@ def monthly_posts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_comments_by_patron(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments per creation month and the author's current patron flag."""
-    return monthly_comments_by_patron_of(Layers(spark, data_dir).comments_enriched)
+    layers = Layers(spark, data_dir)
+    return monthly_comments_by_patron_of(layers.comments, layers.users)
 
 
 def comments_by_country_patron(spark: SparkSession, data_dir: str,
                                start=None, end=None) -> DataFrame:
     """Comments created in ``[start, end]`` per author country and patron flag."""
-    return comments_by_country_patron_of(Layers(spark, data_dir).comments_enriched, start, end)
+    layers = Layers(spark, data_dir)
+    return comments_by_country_patron_of(layers.comments, layers.users, start, end)
 
 
 def comments_share_by_country_patron(spark: SparkSession, data_dir: str,

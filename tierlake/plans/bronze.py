@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.operators.children import (explode_ballots, explode_translations, split_choices,
                                          split_translations)
 from tierlake.operators.quality import QualityError, assert_no_nulls, assert_unique
-from tierlake.operators.versions import latest_versions
+from tierlake.operators.versions import latest_versions, with_content
 from tierlake.plans import raw
 
 USER_KEY = ["id_oid"]
@@ -67,16 +67,24 @@ class Layers:
         self.spark = spark
         self.data_dir = data_dir
 
-    def gated(self, entity: str) -> DataFrame:
-        return raw.gated_rows(self.spark, self.data_dir, entity)
+    def latest(self, entity: str) -> DataFrame:
+        """Latest versions of the documents that pass the load gate.
+
+        All versions of a document are brought together once; the gate, the choice of the
+        latest version and joins by id then work within these partitions.
+        """
+        rows = with_content(raw.raw_rows(self.spark, self.data_dir, entity))
+        if entity != "users":     # members have no gate, so only their latest rows need to move
+            rows = rows.repartition("id_oid")
+        return latest_versions(raw.gate(rows, entity)[0])
 
     @cached_property
     def users(self) -> DataFrame:
-        return latest_versions(self.gated("users"))
+        return self.latest("users")
 
     @cached_property
     def post_versions(self) -> DataFrame:
-        return latest_versions(self.gated("posts"))
+        return self.latest("posts")
 
     @cached_property
     def posts(self) -> DataFrame:
@@ -88,12 +96,12 @@ class Layers:
 
     @cached_property
     def comments(self) -> DataFrame:
-        return latest_versions(self.gated("comments"))
+        return self.latest("comments")
 
     @cached_property
     def ballots(self) -> DataFrame:
         """Latest ballot versions, one row per ballot id, votes still nested."""
-        return latest_versions(self.gated("ballots"))
+        return self.latest("ballots")
 
     @cached_property
     def choices(self) -> DataFrame:
@@ -114,7 +122,6 @@ class Layers:
         return votes_enriched(self.choices, self.localized_posts("en"), self.users)
 
 
-
 def _sql_ts(text: str) -> str:
     """DuckDB expression parsing export date text the way ``parse_utc_timestamp`` does."""
     return (f"CASE WHEN regexp_full_match({text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:"

@@ -1,8 +1,7 @@
 """Country metrics and the top-countries report.
 
-Each source is aggregated to one row per country label before the joins, which
-keeps the joins small and prevents fan-out; the ranking window then runs over
-one row per label.
+Activity is counted per member before members are joined; the ranking window then runs
+over one row per country label.
 """
 
 from __future__ import annotations
@@ -18,29 +17,33 @@ CAMPAIGN = "patreon_status_campaign_lifetime_support_cents"
 PATRON = "patreon_status_is_patron"
 
 
-def _label():
-    return F.coalesce(F.col("country"), F.lit("None")).alias("country")
-
-
-def country_metrics_of(users: DataFrame, comments_enriched: DataFrame,
-                       votes_enriched: DataFrame, start=None, end=None) -> DataFrame:
+def country_metrics_of(users: DataFrame, comments: DataFrame, choices: DataFrame,
+                       start=None, end=None) -> DataFrame:
     """Per label: member, patron and support totals with windowed comment and vote counts.
 
-    Labels lacking comments or votes in the window drop out (inner joins).
+    Comments and choices are counted together per member first, so members are joined once
+    and to one row each.  Activity of unknown members counts for 'None'.  Labels lacking
+    members, comments or votes drop out.
     """
-    u = users.groupBy(_label()).agg(
+    window = closed_range("created_at_date", start, end)
+    nothing = F.lit(None).cast("long")
+    activity = (comments.filter(window).select("user_id_oid", F.lit(True).alias("comment"), nothing.alias("weight"))
+                .unionAll(choices.filter(window).select("user_id_oid", F.lit(False), F.col("vote_weight").cast("long")))
+                .groupBy("user_id_oid").agg(F.count_if("comment").alias("_comments"),
+                                            F.count_if(~F.col("comment")).alias("_votes"),
+                                            F.sum("weight").alias("_weight")))
+    members = users.select("id_oid", "country", PATRON, CAMPAIGN, F.lit(1).alias("_member"))
+    joined = members.join(activity, members.id_oid == activity.user_id_oid, "full")
+    g = joined.groupBy(F.coalesce(F.col("country"), F.lit("None")).alias("country")).agg(
         F.sum(F.col(PATRON).cast("long")).alias("is_patron"),
         F.round(F.sum(CAMPAIGN).cast("double") / F.lit(100.0), 0).alias("lifetime_support"),
-        F.count(F.lit(1)).alias("n_users"),
-    ).withColumn("lifetime_support_per_patron",
-                 F.try_divide(F.col("lifetime_support"), F.col("is_patron").cast("double")))
-    c = (comments_enriched.filter(closed_range("created_at_date", start, end))
-         .groupBy(_label()).agg(F.count(F.lit(1)).alias("n_comments")))
-    v = (votes_enriched.filter(closed_range("created_at_date", start, end))
-         .groupBy(_label()).agg(F.count(F.lit(1)).alias("n_votes"),
-                                F.sum("vote_weight").alias("w_votes")))
-    return u.join(c, "country", "inner").join(v, "country", "inner").select(
-        "country", "is_patron", "lifetime_support", "n_users", "lifetime_support_per_patron",
+        F.count("_member").alias("n_users"),
+        F.sum("_comments").alias("n_comments"),
+        F.sum("_votes").alias("n_votes"),
+        F.sum("_weight").alias("w_votes"))
+    return g.filter("n_users > 0 and n_comments > 0 and n_votes > 0").select(
+        "country", "is_patron", "lifetime_support", "n_users",
+        F.try_divide(F.col("lifetime_support"), F.col("is_patron").cast("double")).alias("lifetime_support_per_patron"),
         "n_comments", "n_votes", "w_votes")
 
 
@@ -69,8 +72,7 @@ def top_countries_of(metrics: DataFrame, n_countries: int = 10,
 def country_metrics(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Member and support totals per country label with windowed activity counts."""
     layers = Layers(spark, data_dir)
-    return country_metrics_of(layers.users, layers.comments_enriched, layers.votes_enriched,
-                              start, end)
+    return country_metrics_of(layers.users, layers.comments, layers.choices, start, end)
 
 
 def top_countries(spark: SparkSession, data_dir: str, start=None, end=None,

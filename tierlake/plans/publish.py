@@ -17,7 +17,7 @@ from tierlake.plans import country_reports as cty
 from tierlake.plans import member_reports as mem
 from tierlake.plans import pipelines as P
 from tierlake.plans import poll_reports as pol
-from tierlake.plans.silver import comments_enriched, localized_posts, votes_enriched
+from tierlake.plans.silver import localized_posts, votes_enriched
 from tierlake.plans.warehouse import Database
 
 COUNTS = ("n_users", "n_posts", "n_comments", "n_votes")
@@ -30,8 +30,7 @@ def reports_of(db: Database, start="2020-01-01", end=None) -> dict[str, DataFram
     """
     users, posts, comments = (db.read(t) for t in ("users_bronze", "posts_bronze", "posts_comments_bronze"))
     localized = localized_posts(posts, db.read("posts_translations_bronze"))
-    written = comments_enriched(comments, posts, users)
-    votes = votes_enriched(db.read("votes_bronze"), localized, users)
+    choices = db.read("votes_bronze")
     support = mem.support_of(users)
     activity = act.monthly_activity_of(posts, comments)
     return {
@@ -43,13 +42,13 @@ def reports_of(db: Database, start="2020-01-01", end=None) -> dict[str, DataFram
         "users_by_country": mem.by_country_of(users),
         "support_by_country_patron": mem.support_by_country_patron_of(users),
         "monthly_activity_trend": append_linear_trend(activity, "date", "n_posts", "type"),
-        "monthly_comments_by_patron": act.monthly_comments_by_patron_of(written),
-        "comments_by_country_patron": act.comments_by_country_patron_of(written, start, end),
-        "monthly_votes": pol.monthly_votes_of(votes, start, end),
+        "monthly_comments_by_patron": act.monthly_comments_by_patron_of(comments, users),
+        "comments_by_country_patron": act.comments_by_country_patron_of(comments, users, start, end),
+        "monthly_votes": pol.monthly_votes_of(choices, users, start, end),
         "post_catalog": act.catalog_of(localized, start, end),
-        "poll_results_all": pol.poll_results_all_of(votes),
-        "votes_per_post": pol.votes_per_post_of(votes),
-        "top_countries": cty.top_countries_of(cty.country_metrics_of(users, written, votes, start, end)),
+        "poll_results_all": pol.poll_results_all_of(votes_enriched(choices, localized, users)),
+        "votes_per_post": pol.votes_per_post_of(choices, users),
+        "top_countries": cty.top_countries_of(cty.country_metrics_of(users, comments, choices, start, end)),
     }
 
 
@@ -70,5 +69,5 @@ def publish_reports(db: Database, start="2020-01-01", end=None) -> DataFrame:
 
 
 def publish_report_tables(spark: SparkSession, data_dir: str, start="2020-01-01", end=None) -> DataFrame:
-    """Load all documents into bronze tables once, then db every dashboard report."""
+    """Load all documents into bronze tables once, then store every dashboard report."""
     return publish_reports(P.load_all(spark, data_dir, "reports"), start, end)

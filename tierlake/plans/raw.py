@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.normalize import flatten_documents
 from tierlake.operators.quality import conflicting_rows
+from tierlake.operators.versions import CONTENT
 from tierlake.sources.documents import read_documents
 
 ENTITIES = ("users", "posts", "comments", "ballots")
@@ -91,7 +92,8 @@ def gate(flat: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
     ``rejected`` has the raw-table columns plus ``reason``; a row failing the
     NULL checks gets the first failing reason.  Ballots keep one row per id and
     drop, the latest; superseded rows of the same drop are neither loaded nor
-    rejected.
+    rejected.  Equal rows of a ballot all pass when they bring their ``_content``, as
+    ``latest_versions`` then tells them apart.
     """
     spec = SPECS[entity]
     reason = F.when(F.col("id_oid").isNull(), F.lit(NULL_ID))
@@ -114,7 +116,7 @@ def gate(flat: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
     loaded = flagged.filter(~F.col("_conflict")).drop("_conflict")
     conflicts = (flagged.filter(F.col("_conflict")).drop("_conflict")
                  .withColumn("reason", F.lit(CONFLICT)))
-    if spec.resolve_in_drop == "latest_wins":
+    if spec.resolve_in_drop == "latest_wins" and CONTENT not in flat.columns:
         loaded = loaded.dropDuplicates()
     return loaded, bad.unionByName(conflicts)
 

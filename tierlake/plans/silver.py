@@ -40,6 +40,15 @@ def _users_side(users: DataFrame) -> DataFrame:
     return users.select(F.col("id_oid").alias("_user_id"), *USER_ATTRIBUTES)
 
 
+def with_members(activity: DataFrame, users: DataFrame) -> DataFrame:
+    """Rows with a ``user_id_oid`` and the current attributes of that member.
+
+    Unknown members give NULL attributes; a member tied at the latest version repeats a row.
+    """
+    u = _users_side(users)
+    return activity.join(u, activity.user_id_oid == u._user_id, "left").drop("_user_id")
+
+
 def comments_enriched(comments: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
     """Every comment with its post's and author's current attributes.
 
@@ -48,9 +57,7 @@ def comments_enriched(comments: DataFrame, posts: DataFrame, users: DataFrame) -
     p = posts.select(F.col("id_oid").alias("_post_id"), *POST_ATTRIBUTES)
     c = comments.select(F.col("id_oid").alias("post_comments_id_oid"), "created_at_date",
                         "updated_at_date", "post_id_oid", "user_id_oid", "body")
-    j = c.join(p, c.post_id_oid == p._post_id, "left").drop("_post_id")
-    u = _users_side(users)
-    return j.join(u, j.user_id_oid == u._user_id, "left").drop("_user_id")
+    return with_members(c.join(p, c.post_id_oid == p._post_id, "left").drop("_post_id"), users)
 
 
 def votes_enriched(choices: DataFrame, localized: DataFrame, users: DataFrame) -> DataFrame:
@@ -69,8 +76,7 @@ def votes_enriched(choices: DataFrame, localized: DataFrame, users: DataFrame) -
                        "vote_weight")
     j = c.join(lp, (c.post_id_oid == lp._post_id) & (c.vote_index == lp._index), "left") \
         .drop("_post_id", "_index")
-    u = _users_side(users)
-    return j.join(u, j.user_id_oid == u._user_id, "left").drop("_user_id")
+    return with_members(j, users)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
