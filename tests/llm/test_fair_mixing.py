@@ -9,17 +9,17 @@ def test_deviation_from_the_given_weights_stays_small(spark):
     rnd = random.Random(5)
     cases = [{"0": 0.5} | {str(i): 0.5 / 19 for i in range(1, 20)}]
     cases += [{str(i): rnd.random() ** 3 + 1e-3 for i in range(rnd.randrange(2, 30))} for _ in range(3)]
-    for weights in cases:
+    for weights, slots in zip(cases, (200, 30, 100, 7)):
         total = sum(weights.values())
         blocks = {s: int(6000 * w / total) + 1 for s, w in weights.items()}
-        rows = sorted(schedule(spark, blocks, weights, 200).collect(), key=lambda r: r.slot)
+        rows = sorted(schedule(spark, blocks, weights, slots).collect(), key=lambda r: r.slot)
         assert [r.slot for r in rows] == list(range(sum(blocks.values())))
         had = dict.fromkeys(weights, 0)
         for t, r in enumerate(rows[:5900]):
             assert r._block == had[r._source]
             had[r._source] += 1
-            # Blocks have half the rows that a source may be off by.
-            assert all(abs(had[s] - w / total * (t + 1)) < 2 for s, w in weights.items())
+            # Blocks have a third of the rows that a source may be off by.
+            assert all(abs(had[s] - w / total * (t + 1)) < 3 for s, w in weights.items())
 
 
 def test_more_sources_than_slots_of_a_stretch(spark):

@@ -5,14 +5,16 @@ at slot ``floor(j / w)`` and due at slot ``ceil((j + 1) / w)``; every slot goes
 block that is due first.  While all sources last, each has had its target share of the
 blocks at every moment, to within less than one block.
 
-The rule is applied twice.  First it deals out stretches of many slots, from the real weights
-over the whole length; then the slots inside each stretch, all stretches at the same time.  Each
-step is off by less than one block, so blocks have half the rows that a source may be off by.
+The rule is applied at three levels.  First it deals out long stretches, from the real weights
+over the whole length: a million slots each, so that they stay few for any input.  Then each of
+these is cut into short stretches, and the slots inside those are dealt, all of them at the same
+time.  Each level is off by less than one block, so blocks have a third of the rows that a source
+may be off by.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+BLOCKS_PER_TASK = 100_000
+
 
 def stretches(blocks: np.ndarray, weights: np.ndarray, slots: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """First slot of each stretch, with the blocks that each source had before and gets in it.
@@ -43,6 +47,32 @@ def stretches(blocks: np.ndarray, weights: np.ndarray, slots: int) -> list[tuple
     return out
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed only once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _cut(parts: Column, length: Column, slots: int) -> Column:
+    """Blocks that each part has had at the end of every ``slots`` slots of a long stretch."""
+    def step(state: Column, k: Column) -> Column:
+        end = F.least((k + 1) * slots, length)
+
+        def given(now: Column) -> Column:
+            released = F.filter(F.transform(parts, lambda p, i: F.when(
+                F.get(now, i) * length < p["share"] * end,
+                F.struct(((F.get(now, i) + 1) * length / p["share"]).alias("due"), i.alias("part")))), lambda x: x.isNotNull())
+            left = end - F.aggregate(now, F.lit(0).cast("long"), lambda a, n: a + n)
+            first = F.transform(F.slice(F.sort_array(released), F.lit(1), left.cast("int")), lambda x: x["part"])
+            return _bound(first, lambda f: F.transform(now, lambda n, i: n + F.array_contains(f, i).cast("long")))
+
+        due = F.transform(parts, lambda p, i: F.greatest(F.floor(p["share"] * end / length), F.get(state["had"], i)))
+        return _bound(_bound(due, given), lambda had: F.struct(had.alias("had"), F.array_append(state["out"], had).alias("out")))
+
+    nothing = F.transform(parts, lambda p: F.lit(0).cast("long"))
+    start = F.struct(nothing.alias("had"), F.array(nothing).alias("out"))
+    return F.aggregate(F.sequence(F.lit(0).cast("long"), F.floor((length - 1) / slots)), start, step, lambda s: s["out"])
+
+
 def _dealt(parts: Column, length: Column) -> Column:
     """Part and turn of each slot of a stretch, earliest deadline first."""
     def step(state: Column, t: Column) -> Column:
@@ -61,15 +91,27 @@ def _dealt(parts: Column, length: Column) -> Column:
 
 
 def schedule(spark: SparkSession, blocks: Mapping[str, int], weights: Mapping[str, float], slots: int) -> DataFrame:
-    """``_source``, ``_block`` and ``slot`` of every block."""
+    """``_source``, ``_block`` and ``slot`` of every block.
+
+    Short stretches have ``slots`` slots, long ones the square of that.
+    """
     names = sorted(blocks)
     total = sum(weights[s] for s in names) or 1.0
     share = np.array([max(weights[s] / total, 1e-9) for s in names])
     plan = [(start, names[i], int(had[i]), int(gets[i]))
-            for start, had, gets in stretches(np.array([blocks[s] for s in names]), share, slots) for i in np.flatnonzero(gets)]
+            for start, had, gets in stretches(np.array([blocks[s] for s in names]), share, slots ** 2) for i in np.flatnonzero(gets)]
     table = pa.table(dict(zip(("start", "source", "had", "share"), map(list, zip(*plan)))))
-    parts = spark.createDataFrame(table).groupBy("start").agg(
+    long = spark.createDataFrame(table).groupBy("start").agg(
         F.sort_array(F.collect_list(F.struct("source", "had", "share"))).alias("parts"), F.sum("share").alias("length"))
+    ends = long.withColumn("ends", _cut(F.col("parts"), F.col("length"), slots))
+    short = ends.select("start", "parts", "length", "ends", F.explode(F.sequence(F.lit(1), F.size("ends") - 1)).alias("k")).select(
+        (F.col("start") + (F.col("k") - 1) * slots).alias("start"),
+        F.least(F.lit(slots).cast("long"), F.col("length") - (F.col("k") - 1) * slots).alias("length"),
+        F.filter(F.transform("parts", lambda p, i: F.struct(
+            p["source"].alias("source"), (p["had"] + F.get(F.get("ends", F.col("k") - 1), i)).alias("had"),
+            (F.get(F.get("ends", F.col("k")), i) - F.get(F.get("ends", F.col("k") - 1), i)).alias("share"))),
+            lambda p: p["share"] > 0).alias("parts"))
+    parts = short.repartition(sum(blocks.values()) // BLOCKS_PER_TASK + 1, "start")
     dealt = parts.select("start", "parts", F.posexplode(_dealt(F.col("parts"), F.col("length"))).alias("t", "x"))
     part = F.get("parts", F.col("x.part"))
     return dealt.select(part["source"].alias("_source"), (part["had"] + F.col("x.turn")).alias("_block"),
@@ -84,7 +126,7 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id",
     Without ``weights``, a source's weight is its number of rows to the power ``smoothing``.
     Every row is placed once, in an order within its source that follows a hash of the key;
     sources that outlast the others fill the end.  A null source is the source ``''``.
-    ``slots`` is the length of a stretch; a source missing in ``weights`` is an error.
+    ``slots`` is the length of a short stretch; a source missing in ``weights`` is an error.
     """
     named = docs.withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit("")))
     counts = {r[0]: r[1] for r in named.groupBy("_source").count().collect()}
@@ -93,7 +135,7 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id",
     if weights is not None and (missing := set(counts) - set(weights)):
         raise ValueError(f"no weight for {sorted(missing)}")
     target = {s: weights[s] if weights is not None else n ** smoothing for s, n in counts.items()}
-    rows = max(1, block_rows // 2)
+    rows = max(1, block_rows // 3)
     planned = schedule(docs.sparkSession, {s: -(-n // rows) for s, n in counts.items()}, target, slots)
 
     # Ranks within a source, also one that holds most rows: count in buckets of the hash
