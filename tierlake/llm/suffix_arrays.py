@@ -177,15 +177,18 @@ def scan(batches: Iterator[pa.RecordBatch], bench: Benchmark, window: int,
 
 
 def benchmark_blocks(benchmark: DataFrame, item: str, text: str, window: int,
-                     block_chars: int) -> Iterator[Benchmark]:
-    """The benchmark in blocks of about ``block_chars`` characters, at least one."""
+                     block_chars: int) -> Iterator[tuple[int, Benchmark]]:
+    """Blocks of about ``block_chars`` characters, at least one, each with how many follow it.
+
+    A block is read when it is asked for, so the driver need not hold the whole benchmark.
+    """
     items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("i"),
                              F.col(text).alias("t")).where(F.length("t") > 0)
     total = items.agg(F.sum(F.length("t"))).first()[0] or 0
     n_blocks = max(1, -(-total // block_chars))
     for b in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(n_blocks)) == b).collect()
-        yield Benchmark([r.i for r in rows], [r.t for r in rows], window)
+        yield n_blocks - 1 - b, Benchmark([r.i for r in rows], [r.t for r in rows], window)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
@@ -197,14 +200,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     shorter; ``hits`` are the word ranges covered by occurring windows and ``longest_at``
     the word position of the longest match.  Null or empty texts have no words and match
     nothing, repeated rows are judged alike, and an empty benchmark leaves every document
-    clean.  What a task holds of the benchmark does not grow with it.
+    clean.  What the driver or a task holds of the benchmark does not grow with it.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = docs.schema[key].dataType.simpleString()
     # Scans follow one another on the same rows, so rows need no identity; the last drops the text.
     found = source
-    blocks = list(benchmark_blocks(benchmark, item, item_text, window, block_chars))
-    for left, bench in zip(range(len(blocks) - 1, -1, -1), blocks):
+    for left, bench in benchmark_blocks(benchmark, item, item_text, window, block_chars):
         names, schema = (["key", "text"], f"key {kind}, text string, {RESULT}") if left else (["key"], f"key {kind}, {RESULT}")
         found = found.mapInArrow(lambda it, bench=bench, names=names: scan(it, bench, window, names), schema)
         if left and left % SCANS_AT_ONCE == 0:
@@ -223,10 +225,10 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
             leaked = np.searchsorted(w.first, at, side="right") - 1
             yield batch.filter(pa.array(~np.isin(np.arange(batch.num_rows), leaked)))
 
-    for n, bench in enumerate(benchmark_blocks(benchmark, item, item_text, window, block_chars)):
-        if n and n % SCANS_AT_ONCE == 0:
-            docs = stored(docs, "benchmark-scans")
+    for left, bench in benchmark_blocks(benchmark, item, item_text, window, block_chars):
         docs = docs.mapInArrow(lambda it, bench=bench: clean(it, bench), docs.schema)
+        if left and left % SCANS_AT_ONCE == 0:
+            docs = stored(docs, "benchmark-scans")
     return docs
 
 
