@@ -100,6 +100,28 @@ def test_failed_gate_writes_nothing(spark, scratch_dir):
     assert db.read("votes_bronze_quarantine").count() == 2
 
 
+def test_a_step_refines_only_documents_that_came_in_it(spark):
+    # Made-up ballots: v1 changes on day 2, and an old version of v2 arrives late.
+    from tierlake.sources.documents import BALLOT_SCHEMA, with_exported_at
+
+    def ballot(name, updated, option, day):
+        at = {"$date": f"2024-01-{updated:02d}T00:00:00Z"}
+        return ({"$oid": name}, at, at, {"$oid": "p"}, {"$oid": "u"}, [{"index": option, "weight": 1}], dt.datetime(2024, 1, day, 2))
+
+    days = [[ballot("v1", 5, 0, 11), ballot("v2", 6, 0, 11), ballot("v3", 7, 0, 11)],
+            [ballot("v1", 8, 1, 12), ballot("v2", 4, 1, 12)]]
+    db, whole, written = scratch_database(spark, "test"), scratch_database(spark, "test"), []
+    for rows in days:
+        docs = spark.createDataFrame(rows, with_exported_at(BALLOT_SCHEMA))
+        for target in (db, whole):
+            P.ingest(target, docs, "ballots")
+        drop = P.export_drops(docs)[0]
+        written.append(P.refine(db, "ballots", children="record_setting", step=(drop, drop))["votes_bronze"])
+        P.refine(whole, "ballots", children="record_setting")
+    assert written == [3, 3]
+    _same(db.read("votes_bronze"), whole.read("votes_bronze"))
+
+
 def test_upsert_rows_semantics(spark):
     target = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), (None, 3, "z")],
                                    "k string, v long, keep string")

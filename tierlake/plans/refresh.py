@@ -68,7 +68,7 @@ def _load_step(db: Database, docs: DataFrame, entity: str, step: tuple) -> None:
         db.mark({refined: step[1]})
     else:
         P.refine(db, entity, start=start, children="record_setting",
-                 progress={refined: step[1]}, on_key_violation="quarantine")
+                 progress={refined: step[1]}, on_key_violation="quarantine", step=step)
 
 
 # --- rows written per drop ----------------------------------------------------------
