@@ -10,7 +10,7 @@ from tierlake.plans import maintenance, pipelines
 from tierlake.plans.warehouse import Database, scratch_database
 from tierlake.plans.threads import thread_rows
 from tierlake.sources.documents import read_documents
-from tierlake.streaming.bronze_streams import stream_comments_to_bronze
+from tierlake.streaming.bronze_streams import BronzeStream, stream_comments_to_bronze
 
 
 def test_failed_rebuild_leaves_the_old_tables(spark, sf_small, monkeypatch):
@@ -56,11 +56,14 @@ def _counted(docs, seen):
 
 
 @pytest.mark.parametrize("entity", ["comments", "ballots"])
-def test_loads_read_documents_once(spark, sf_small, entity):
+def test_loads_and_streams_read_documents_once(spark, sf_small, entity):
     docs = pipelines.read_export(spark, sf_small, entity)
     seen = spark.sparkContext.accumulator(0)
     pipelines.ingest(scratch_database(spark, "test"), _counted(docs, seen), entity)
     assert seen.value == docs.count()
+    seen = spark.sparkContext.accumulator(0)
+    BronzeStream(scratch_database(spark, "test"), entity, entity)(_counted(docs, seen), 0)
+    assert seen.value == docs.count()
 
 
 def test_kept_documents_need_no_further_shuffle(spark, sf_small):
