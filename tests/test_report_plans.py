@@ -64,3 +64,17 @@ def test_activity_of_tied_and_unknown_members(spark):
                    ("None", 0, None, 1, None, 2, 1, None)}
     by_patron = activity_reports.comments_by_country_patron_of(comments, users)
     assert [tuple(r) for r in by_patron.collect()] == [("DE", "true", 2), ("FR", "false", 2), ("None", "false", 2)]
+
+
+def test_poll_texts_do_not_travel_to_members(spark, sf_small):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        moves = _moves(Layers(spark, sf_small).votes_enriched)
+    finally:
+        spark.conf.set(setting, before)
+    # The plan names the last join first: polls and their options come after the members.
+    order = [next(k for k in ("post_id_oid", "user_id_oid") if f"hashpartitioning({k}" in m)
+             for m in moves if "hashpartitioning(post_id_oid" in m or "hashpartitioning(user_id_oid" in m]
+    assert order == ["post_id_oid", "user_id_oid"]
