@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.operators.children import explode_ballots, split_choices
-from tierlake.operators.versions import VERSION, with_version
+from tierlake.operators.versions import CONTENT, VERSION, with_content, with_version
 from tierlake.plans import bronze as B
 from tierlake.plans import pipelines as P
 from tierlake.plans import raw
@@ -82,10 +82,10 @@ def upserted_rows(history: DataFrame, weigh=None) -> DataFrame:
     ``weigh`` turns distinct versions into ``id_oid``, ``_version``, ``_first`` and
     ``n`` rows each; by default every distinct version is one row.
     """
-    rows = with_version(history).withColumn("_drop", F.unix_micros("exported_at")) \
+    rows = with_version(with_content(history)).withColumn("_drop", F.unix_micros("exported_at")) \
         .withColumn(VERSION, F.unix_micros(VERSION))
-    content = [c for c in rows.columns if c not in ("exported_at", "_drop")]
-    once = rows.groupBy(*content).agg(F.min("_drop").alias("_first"))
+    content = ["id_oid", VERSION, CONTENT]
+    once = rows.select(*content, "_drop").repartition("id_oid").groupBy(*content).agg(F.min("_drop").alias("_first"))
     weighed = once.withColumn("n", F.lit(1)) if weigh is None else weigh(once)
     so_far = Window.partitionBy("id_oid").orderBy("_first").rangeBetween(Window.unboundedPreceding, 0)
     newer = Window.partitionBy("id_oid").orderBy(VERSION).rangeBetween(1, Window.unboundedFollowing)
@@ -121,7 +121,8 @@ def upserted_rows(history: DataFrame, weigh=None) -> DataFrame:
 
 
 def _choices_per_version(ballots: DataFrame) -> DataFrame:
-    choices = split_choices(explode_ballots(ballots), [VERSION])[0]
+    votes = ballots.select("id_oid", VERSION, "_first", F.col(CONTENT).getField("votes").alias("votes"))
+    choices = split_choices(explode_ballots(votes), [VERSION])[0]
     n = choices.groupBy("id_oid", VERSION, "_first").agg(F.count(F.lit(1)).alias("n"))
     return ballots.select("id_oid", VERSION, "_first").join(n, ["id_oid", VERSION, "_first"], "left") \
         .fillna(0, ["n"])
