@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierlake.operators.quality import QualityError
+from tierlake.operators.upsert import upsert_rows
+from tierlake.operators.versions import latest_versions
 from tierlake.plans import maintenance as M
 from tierlake.plans import pipelines as P
-from tierlake.plans.warehouse import Database, scratch_database
+from tierlake.plans.warehouse import Database, id_buckets, scratch_database
 from tierlake.sources.documents import POST_SCHEMA, with_exported_at
 
 
@@ -44,6 +46,17 @@ def test_compaction_keeps_rows_and_sorts_files(spark):
         assert rows == sorted(rows)
 
 
+def test_stored_documents_stay_where_they_are(spark, sf_small):
+    db = scratch_database(spark, "test")
+    P.ingest(db, P.read_export(spark, sf_small, "comments"), "comments")
+    P.refine(db, "comments")
+    stored = db.read("posts_comments_bronze")
+    merged = upsert_rows(stored, db.read("posts_comments_bronze").hint("merge"), ["id_oid"])
+    for rows in (latest_versions(P.raw_history(db, "comments")), merged.repartition(id_buckets(spark), "id_oid")):
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert len(files(db, "posts_comments_bronze")) <= id_buckets(spark)
+
+
 def post(i, translations, drop=1):
     day = {"$date": f"2024-01-0{drop}T00:00:00Z"}
     return ({"$oid": i}, day, day, "post", None, [
