@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tierlake.plans import pipelines as P
 from tierlake.plans.erasure import OWNERS, erase
+from tierlake.plans.warehouse import Database, scratch_database
 
 
 def test_members_leave_all_tables(spark, sf_small):
@@ -25,3 +26,18 @@ def test_members_leave_all_tables(spark, sf_small):
     P.ingest(db, P.read_export(spark, sf_small, "comments"), "comments")
     assert db.read("posts_comments_raw").filter(F.col("user_id_oid").isin(wanted)).isEmpty()
     assert all(r.n_erased == 0 for r in erase(db, members).collect())
+
+
+def test_rows_are_not_brought_to_their_members(spark, sf_small, monkeypatch):
+    db, plans, delete = scratch_database(spark, "test"), {}, Database.delete
+    P.ingest(db, P.read_export(spark, sf_small, "comments"), "comments")
+    members = db.read("posts_comments_raw").select(F.col("user_id_oid").alias("id_oid")).limit(2)
+
+    def watched(self, table, chosen, others):
+        plans[table] = others(spark.table(self.full(table)))._jdf.queryExecution().optimizedPlan().toString()
+        return delete(self, table, chosen, others)
+
+    monkeypatch.setattr(Database, "delete", watched)
+    erase(db, members)
+    join = next(line for line in plans["posts_comments_raw"].splitlines() if "LeftAnti" in line)
+    assert "(id_oid#" in join  # by document, as the table lies
