@@ -2,7 +2,7 @@
 
 from tierlake.plans import checks, replies
 from tierlake.plans.bronze import Layers
-from tierlake.plans.pipelines import load_all
+from tierlake.plans.pipelines import ingest, load_all, read_export, refine
 from tierlake.plans.warehouse import scratch_database
 
 
@@ -21,6 +21,14 @@ def test_a_lost_row_of_each_entity_is_noticed(spark, sf_small):
     assert all(after[m].source_value == whole[m].source_value for m in whole)
 
 
+def test_stored_comments_are_told_apart_where_they_lie(spark, sf_small):
+    db = scratch_database(spark, "test")
+    ingest(db, read_export(spark, sf_small, "comments"), "comments")
+    refine(db, "comments")
+    comments = db.read("posts_comments_bronze").select("id_oid", "body").distinct()
+    assert "hashpartitioning" not in comments._jdf.queryExecution().executedPlan().toString()
+
+
 def test_invalid_replies_are_set_apart(spark, tmp_path):
     # Made-up replies: one valid, one prose.
     schema = ("request_id string, post_id string, requested_at timestamp, response struct<choices: array<struct<"
