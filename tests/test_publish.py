@@ -27,3 +27,11 @@ def test_stored_reports_equal_the_reports(spark, sf_small, scratch_dir):
     # A choice counts once per current row of its voter, so the enriched choices are the measure.
     assert got["votes_per_post"][1] == Layers(spark, sf_small).votes_enriched.count()
     assert got["post_catalog"][1] is None
+
+
+def test_reports_count_stored_members_where_they_lie(spark, sf_small):
+    db = scratch_database(spark, "test")
+    P.ingest(db, P.read_export(spark, sf_small, "users"), "users")
+    P.refine(db, "users")
+    totals = publish.mem.totals_of(db.read("users_bronze"))
+    assert "hashpartitioning" not in totals._jdf.queryExecution().executedPlan().toString()
