@@ -1,5 +1,7 @@
 """Stored report tables hold what the reports over the documents give."""
 
+from pyspark.sql import functions as F
+
 from tierlake.plans import activity_reports as act
 from tierlake.plans import country_reports as cty
 from tierlake.plans import pipelines as P
@@ -7,6 +9,7 @@ from tierlake.plans import poll_reports as pol
 from tierlake.plans import publish
 from tierlake.plans.bronze import Layers
 from tierlake.plans.raw import ENTITIES
+from tierlake.plans.silver import USER_ATTRIBUTES, votes_enriched
 from tierlake.plans.warehouse import scratch_database
 
 
@@ -35,3 +38,41 @@ def test_reports_count_stored_members_where_they_lie(spark, sf_small):
     P.refine(db, "users")
     totals = publish.mem.totals_of(db.read("users_bronze"))
     assert "hashpartitioning" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_bring_activity_to_members_once(spark, sf_small):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    db, before = publish.P.load_all(spark, sf_small, "test"), spark.conf.get(setting)
+    activity = publish.activity_by_member(db)
+    spark.conf.set(setting, "-1")
+    try:
+        reports = publish.reports_of(db, *activity)
+        for name in ("monthly_comments_by_patron", "comments_by_country_patron", "monthly_votes", "votes_per_post",
+                     "poll_results_all"):
+            plan = reports[name]._jdf.queryExecution().executedPlan().toString().splitlines()
+            assert not [x for x in plan if "hashpartitioning(user_id_oid" in x and "ENSURE_REQUIREMENTS" in x], name
+    finally:
+        spark.conf.set(setting, before)
+        for rows in activity:
+            rows.unpersist()
+
+
+def test_poll_results_equal_those_of_the_enriched_choices(spark):
+    """Made-up rows: u1 has two current rows, u9 is unknown, p2 is stored twice, and p3 is unknown."""
+    members = spark.createDataFrame([("u1",), ("u1",), ("u2",)], "id_oid string").selectExpr(
+        "*", *[f"cast(null as string) {c}" for c in USER_ATTRIBUTES])
+    localized = spark.createDataFrame(
+        [("p1", 0, "yes"), ("p1", 1, "no"), ("p2", 0, "red"), ("p2", 0, "blue")],
+        "id_oid string, index int, option string").selectExpr(
+        "*", *[f"cast(null as string) {c}" for c in ("type", "multiple_votes", "translations_title",
+                                                     "translations_description")])
+    choices = spark.createDataFrame(
+        [("a", "p1", "u1", 0, 2), ("b", "p1", "u2", 0, None), ("c", "p1", None, 0, 1), ("d", "p1", "u2", 1, None),
+         ("e", "p2", "u1", 0, 5), ("f", "p2", "u9", 0, 1), ("g", "p3", "u2", 0, 1), ("h", None, "u2", 7, 1)],
+        "id_oid string, post_id_oid string, user_id_oid string, vote_index long, vote_weight long").selectExpr(
+        "*", "timestamp '2024-01-01' created_at_date", "timestamp '2024-01-01' updated_at_date")
+    wanted = votes_enriched(choices, localized, members).groupBy("post_id_oid", "vote_index").agg(
+        F.max("option"), F.count("*"), F.sum("vote_weight"), F.countDistinct("user_id_oid"))
+    got = pol.poll_results_all_of(choices, localized, members)
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, wanted.collect())))
+    assert {r.post_id_oid: r.n_votes for r in got.collect() if r.vote_index == 0} == {"p1": 4, "p2": 6, "p3": 1}
