@@ -29,6 +29,20 @@ def test_stored_comments_are_told_apart_where_they_lie(spark, sf_small):
     assert "hashpartitioning" not in comments._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_lengths_of_texts_are_moved_to_compare_them(spark, sf_small):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    db, before = load_all(spark, sf_small, "reconcile-test"), spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        for totals in (checks.document_totals(Layers(spark, sf_small)), checks.refined_totals(db)):
+            plan = totals._jdf.queryExecution().executedPlan().toString().splitlines()
+            measured = next(i for i, line in enumerate(plan) if "length(body#" in line)
+            scanned = next(i for i, line in enumerate(plan) if "FileScan" in line and "body#" in line)
+            assert measured < scanned and not [x for x in plan[measured:scanned] if "Exchange" in x]
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_invalid_replies_are_set_apart(spark, tmp_path):
     # Made-up replies: one valid, one prose.
     schema = ("request_id string, post_id string, requested_at timestamp, response struct<choices: array<struct<"

@@ -83,21 +83,26 @@ def document_totals(layers: Layers) -> DataFrame:
     """Totals of the latest version of each document: ``metric`` and ``source_value``."""
     weight = F.aggregate("votes", F.lit(0).cast("bigint"),
                          lambda total, v: total + F.coalesce(v.getField("weight"), F.lit(0)))
+    comments = layers.latest("comments", {"_chars": F.length("body")})
+    ballots = layers.latest("ballots", {"_entries": F.array_size("votes"), "_weight": weight})
     return reduce(DataFrame.unionByName, [_long(t, "source_value") for t in (
         layers.users.agg(F.countDistinct("id_oid").alias("users_ids"), F.sum(LIFETIME).alias("users_lifetime_cents")),
         layers.post_versions.agg(F.countDistinct("id_oid").alias("posts_ids"),
                                  F.count_if("multiple_votes").alias("posts_multiple_votes")),
-        layers.comments.agg(F.countDistinct("id_oid").alias("comments_ids"),
-                            F.sum(F.length("body")).alias("comments_body_chars")),
-        layers.ballots.agg(F.sum(F.array_size("votes")).alias("votes_entries"),
-                           F.sum(weight).alias("votes_weight")))])
+        comments.agg(F.countDistinct("id_oid").alias("comments_ids"), F.sum("_chars").alias("comments_body_chars")),
+        ballots.agg(F.sum("_entries").alias("votes_entries"), F.sum("_weight").alias("votes_weight")))])
 
 
 def refined_totals(db: Database) -> DataFrame:
-    """The same totals of the stored bronze tables and their silver views, as ``refined_value``."""
+    """The same totals of the stored bronze tables and their silver views, as ``refined_value``.
+
+    Comments go through their view with the length and a hash of the text in its place, which
+    tell two texts apart as well and are all that the joins have to move.
+    """
     users, posts = db.read("users_bronze"), db.read("posts_bronze")
     localized = localized_posts(posts, db.read("posts_translations_bronze"))
-    comments = comments_enriched(db.read("posts_comments_bronze"), posts, users)
+    text = F.struct(F.length("body").alias("chars"), F.xxhash64("body").alias("hash"))
+    comments = comments_enriched(db.read("posts_comments_bronze").withColumn("body", text), posts, users)
     votes = votes_enriched(db.read("votes_bronze"), localized, users)
     return reduce(DataFrame.unionByName, [_long(t, "refined_value") for t in (
         users.agg(F.countDistinct("id_oid").alias("users_ids"), F.sum(LIFETIME).alias("users_lifetime_cents")),
@@ -105,7 +110,7 @@ def refined_totals(db: Database) -> DataFrame:
             F.countDistinct("id_oid").alias("posts_ids"), F.count_if("multiple_votes").alias("posts_multiple_votes")),
         comments.select("post_comments_id_oid", "body").distinct().agg(
             F.countDistinct("post_comments_id_oid").alias("comments_ids"),
-            F.sum(F.length("body")).alias("comments_body_chars")),
+            F.sum("body.chars").alias("comments_body_chars")),
         votes.agg(F.count(F.lit(1)).alias("votes_entries"), F.sum("vote_weight").alias("votes_weight")))])
 
 
